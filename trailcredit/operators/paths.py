@@ -38,10 +38,20 @@ from trailcredit.sources.events import to_date
 SEPARATOR = " > "
 
 
+def source_medium_state(source: Column, medium: Column, campaign: Column) -> Column:
+    """``source / medium`` of a first touch, ``(none)`` for a NULL part."""
+    del campaign
+    return F.concat(
+        F.coalesce(source, F.lit("(none)")), F.lit(" / "), F.coalesce(medium, F.lit("(none)"))
+    )
+
+
 def session_channels(summary: DataFrame, classify: Classifier, use_campaign: bool = False) -> DataFrame:
     """Every session with the channel of its first eligible touch.
 
     Paths classify with the campaign left NULL unless ``use_campaign``.
+    ``classify`` can be any labelling of ``(source, medium, campaign)``,
+    e.g. ``source_medium_state`` for a fine-grained chain.
     """
     campaign = F.col("campaign") if use_campaign else F.lit(None).cast("string")
     return summary.select(

@@ -129,9 +129,11 @@ def session_channels(
     visitor_col: str = "user_pseudo_id",
     conversion_event: str = "purchase",
     scan_days: int | None = None,
+    label=None,
 ) -> DataFrame:
-    """Every session of the conversion scan with its ``with_direct`` channel."""
-    classify = classifier(rules(spark, root), "with_direct")
+    """Every session of the conversion scan with its ``with_direct`` channel
+    (or another ``label`` of its first touch)."""
+    classify = label or classifier(rules(spark, root), "with_direct")
     summary = session_summary(
         spark,
         root,
