@@ -34,14 +34,16 @@ def event_fields(
     events: DataFrame,
     visitor_col: str = "user_pseudo_id",
     conversion_event: str = "purchase",
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per event with the session key and the lower-cased touch.
 
     ``visitor_col`` is the device id by default; ``user_id`` follows the
     logged-in customer across devices. ``touch`` is NULL for events that
-    carry no traffic data.
+    carry no traffic data. ``keep`` names input columns to pass through.
     """
     with_keys = events.select(
+        *keep,
         F.col(visitor_col).alias("ga_client_id"),
         "event_timestamp",
         "event_name",
@@ -61,6 +63,7 @@ def event_fields(
         param_int(p, k, "ignore_referrer").alias("ignore_referrer"),
     )
     return with_keys.select(
+        *keep,
         "ga_client_id",
         session_key(F.col("ga_client_id"), gsid).alias("session_id"),
         "event_timestamp",

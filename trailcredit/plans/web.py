@@ -265,3 +265,49 @@ def report_reconciliation(spark: SparkSession, root: str, as_of=AS_OF, days: int
         *values,
         agree.alias("agree"),
     )
+
+
+def classify_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct first-seen traffic combination of all touches, over
+    every shard, labelled under the three rule sets."""
+    rule_table = rules(spark, root)
+    sets = {name: classifier(rule_table, name) for name in ("default", "with_direct", "custom")}
+    combos = (
+        S.session_touches(window_fields(spark, root, days=None))
+        .select("source", "medium", "campaign")
+        .distinct()
+    )
+    s, m, c = F.col("source"), F.col("medium"), F.col("campaign")
+    return combos.select(
+        "source",
+        "medium",
+        "campaign",
+        sets["default"](s, m, c).alias("channel_default"),
+        sets["with_direct"](s, m, c).alias("channel_with_direct"),
+        sets["custom"](s, m, c).alias("channel_custom"),
+    )
+
+
+def approx_visitors_by_channel(
+    spark: SparkSession, root: str, as_of=AS_OF, days: int = DAYS, rsd: float = 0.01
+) -> DataFrame:
+    """Estimated distinct visitors per channel, from a HyperLogLog++ sketch
+    of fixed size per channel (relative standard deviation ``rsd``)."""
+    classify = classifier(rules(spark, root), "default")
+    summary = acq.with_channel(session_summary(spark, root, as_of, days), classify)
+    return (
+        summary.where(F.col("ga_client_id").isNotNull())
+        .groupBy("channel")
+        .agg(F.approx_count_distinct("ga_client_id", rsd).cast("double").alias("visitors_estimate"))
+    )
+
+
+def approx_sessions_by_source(
+    spark: SparkSession, root: str, as_of=AS_OF, days: int = DAYS, rsd: float = 0.01
+) -> DataFrame:
+    """Estimated distinct sessions per first-touch source and medium; the
+    conversions stay exact."""
+    return session_summary(spark, root, as_of, days).groupBy("source", "medium").agg(
+        F.approx_count_distinct("session_id", rsd).cast("double").alias("sessions_estimate"),
+        F.sum("conversions").alias("conversions"),
+    )
