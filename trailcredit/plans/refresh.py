@@ -12,7 +12,7 @@ anchor that has no partition yet.
 stored session table instead of recomputing it. The table is partitioned by
 the day of the session id (the session's start in epoch seconds), so a shard
 rewrites only the days its sessions belong to, late rows included. Every
-partition records the last shard merged into it; a shard is merged only into
+partition records the last shard merged into it (see ``sources.upsert``); a shard is merged only into
 partitions that have not seen it, which makes a rerun after a stop exact, with
 no double counting, even if the stop came in the middle of a write.
 """
@@ -21,7 +21,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,17 +31,11 @@ from trailcredit.plans.web import DAYS, events, rules
 from trailcredit.schema import SESSIONS
 from trailcredit.sources.events import date_window, to_date
 from trailcredit.sources.sinks import ensure_checkpoint_dir, shared_dir, write_partitioned, write_table
+from trailcredit.sources.upsert import read_or_none, upsert_partitions
 
 SESSION_COLS = ("ga_client_id", "session_id", "session_start", "touches", "conversions", "conversion_value")
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _target(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/trailcredit/{name}"
 
@@ -95,7 +88,7 @@ def daily_channel_report_refresh(
     lo, hi = to_date(first), to_date(last)
     anchors = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
     target = target or _target(spark, f"daily_channel_report/{rule_set}_{days}d")
-    stored = _read_or_none(spark, target)
+    stored = read_or_none(spark, target)
     done = set()
     if stored is not None:
         done = {r[0] for r in stored.select("as_of").distinct().collect()}
@@ -115,55 +108,36 @@ def daily_channel_report_refresh(
     )
 
 
-def _session_day(session_id: Column) -> Column:
+def session_day(session_id: Column) -> Column:
     """Day number of the session id's start (its last dotted part)."""
     gsid = F.substring_index(session_id, ".", -1).try_cast("long")
     return F.floor(gsid / F.lit(86_400))
 
 
-def _merge(old: DataFrame, new: DataFrame) -> DataFrame:
-    both = old.select(*SESSION_COLS, "session_day").unionByName(new.select(*SESSION_COLS, "session_day"))
-    return both.groupBy("ga_client_id", "session_id", "session_day").agg(
+def session_merge() -> list[Column]:
+    """How two partial rows of one session combine."""
+    return [
         F.min("session_start").alias("session_start"),
         F.sort_array(F.flatten(F.collect_list("touches"))).alias("touches"),
         F.sum("conversions").alias("conversions"),
         F.sum("conversion_value").alias("conversion_value"),
+    ]
+
+
+def merge_sessions(spark: SparkSession, rows: DataFrame, version: str, target: str) -> None:
+    """Merge the sessions of some new event rows into the stored table."""
+    new = S.build_sessions(S.event_fields(rows)).withColumn("session_day", session_day(F.col("session_id")))
+    upsert_partitions(
+        spark,
+        new,
+        version,
+        target,
+        ["ga_client_id", "session_id"],
+        session_merge(),
+        ["session_start", "touches", "conversions", "conversion_value"],
     )
 
 
-def _in_days(days: list) -> Column:
-    known = [d for d in days if d is not None]
-    cond = F.col("session_day").isin(known) if known else F.lit(False)
-    if any(d is None for d in days):
-        cond = cond | F.col("session_day").isNull()
-    return cond
-
-
-def merge_shard(spark: SparkSession, shard_rows: DataFrame, shard: str, target: str) -> None:
-    """Merge one shard's events into the stored session table."""
-    new = S.build_sessions(S.event_fields(shard_rows)).withColumn(
-        "session_day", _session_day(F.col("session_id"))
-    )
-    ensure_checkpoint_dir(spark)
-    days = [r[0] for r in new.select("session_day").distinct().collect()]
-    if not days:
-        return
-    stored = _read_or_none(spark, target)
-    if stored is None:
-        merged = new
-    else:
-        old = stored.where(_in_days(days))
-        marks = old.select("session_day", "through_shard").distinct().collect()
-        seen = [r[0] for r in marks if r[1] >= shard]
-        fresh = new.where(~_in_days(seen)) if seen else new
-        pending = [d for d in days if d not in seen]
-        if not pending:
-            return
-        merged = _merge(old.where(_in_days(pending)), fresh)
-    merged = merged.withColumn("through_shard", F.lit(shard)).checkpoint()
-    write_partitioned(merged.select(*SESSION_COLS, "through_shard", "session_day"), target, "session_day")
-
-
 def sessions_incremental_upsert(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Apply every shard in order to the stored session table; resumes
     after the last merged shard. Returns the stored sessions."""
@@ -171,14 +145,14 @@ def sessions_incremental_upsert(spark: SparkSession, root: str, target: str | No
     progress = f"{target}_progress"
     ev = events(spark, root)
     shards = sorted(r[0] for r in ev.select("event_date").distinct().collect() if r[0] is not None)
-    done = _read_or_none(spark, progress)
+    done = read_or_none(spark, progress)
     last = done.first()[0] if done is not None else None
     for shard in shards:
         if last is not None and shard <= last:
             continue
-        merge_shard(spark, ev.where(F.col("event_date") == F.lit(shard)), shard, target)
+        merge_sessions(spark, ev.where(F.col("event_date") == F.lit(shard)), shard, target)
         write_table(spark.createDataFrame([(shard,)], "last_shard string"), progress)
-    stored = _read_or_none(spark, target)
+    stored = read_or_none(spark, target)
     if stored is None:
         return spark.createDataFrame([], SESSIONS)
     return stored.select(*SESSION_COLS)
