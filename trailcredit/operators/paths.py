@@ -65,8 +65,11 @@ def session_channels(summary: DataFrame, classify: Classifier, use_campaign: boo
     )
 
 
-def journeys(channels: DataFrame, as_of, period: int) -> DataFrame:
-    """Converting sessions whose UTC start date is within ``period`` days."""
+def journeys(channels: DataFrame, as_of, period: int | None) -> DataFrame:
+    """Converting sessions whose UTC start date is within ``period`` days;
+    every converting session when ``period`` is None."""
+    if period is None:
+        return channels.where(F.col("conversions") > 0)
     lo = to_date(as_of) - dt.timedelta(days=period)
     return channels.where(
         (F.col("conversions") > 0) & (utc_date(F.col("start_us")) >= F.lit(lo))
@@ -211,6 +214,6 @@ def step_rows(paths: DataFrame) -> DataFrame:
     )
 
 
-def conversion_paths(channels: DataFrame, as_of, period: int = 90, lookback: int = 30) -> DataFrame:
+def conversion_paths(channels: DataFrame, as_of, period: int | None = 90, lookback: int = 30) -> DataFrame:
     """Sorted step arrays per journey (input to rendering and attribution)."""
     return ordered_paths(journey_step_pairs(channels, journeys(channels, as_of, period), lookback))

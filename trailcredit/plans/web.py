@@ -124,21 +124,21 @@ def session_channels(
     spark: SparkSession,
     root: str,
     as_of=AS_OF,
-    period: int = PERIOD,
+    scan_days: int | None = PERIOD,
     use_campaign: bool = False,
     visitor_col: str = "user_pseudo_id",
     conversion_event: str = "purchase",
-    scan_days: int | None = None,
     label=None,
 ) -> DataFrame:
-    """Every session of the conversion scan with its ``with_direct`` channel
-    (or another ``label`` of its first touch)."""
+    """Every session of the conversion scan (``scan_days`` shards before
+    ``as_of``, all shards when None) with its ``with_direct`` channel, or
+    another ``label`` of its first touch."""
     classify = label or classifier(rules(spark, root), "with_direct")
     summary = session_summary(
         spark,
         root,
         as_of,
-        period if scan_days is None else scan_days,
+        scan_days,
         visitor_col=visitor_col,
         conversion_event=conversion_event,
     )
@@ -163,7 +163,7 @@ def paths(
 ) -> DataFrame:
     """Sorted step arrays per journey, before rendering."""
     scan_days = period + lookback if widen_scan else period
-    chans = session_channels(spark, root, as_of, period, scan_days=scan_days, **kw)
+    chans = session_channels(spark, root, as_of, scan_days, **kw)
     return P.conversion_paths(chans, as_of, period, lookback)
 
 
