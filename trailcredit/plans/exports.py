@@ -16,7 +16,7 @@ from trailcredit.operators import markov as M
 from trailcredit.operators import path_reports as R
 from trailcredit.operators import shapley as SH
 from trailcredit.functions import weights as W
-from trailcredit.sources.sinks import shared_dir, write_partitioned, write_table
+from trailcredit.sources.sinks import ensure_checkpoint_dir, shared_dir, write_partitioned, write_table
 from trailcredit.sources.tables import read_path_exports, table_path
 
 
@@ -28,8 +28,16 @@ def parsed(spark: SparkSession, root: str) -> DataFrame:
     return J.parse_path_exports(exports(spark, root))
 
 
-def valid(spark: SparkSession, root: str, converting_only: bool = True) -> DataFrame:
-    return J.valid_journeys(parsed(spark, root), converting_only)
+def parsed_once(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed journeys cut from their lineage, for jobs that read them
+    several times (chain fit, weights, Shapley)."""
+    ensure_checkpoint_dir(spark)
+    return parsed(spark, root).checkpoint()
+
+
+def valid(spark: SparkSession, root: str, converting_only: bool = True,
+          journeys: DataFrame | None = None) -> DataFrame:
+    return J.valid_journeys(parsed(spark, root) if journeys is None else journeys, converting_only)
 
 
 def default_target(spark: SparkSession, name: str) -> str:
@@ -84,29 +92,32 @@ def attr_linear(spark: SparkSession, root: str) -> DataFrame:
     return _weights(spark, root, W.linear(F.col("path_channels")))
 
 
-def markov_transitions(spark: SparkSession, root: str, self_loops: bool = False) -> DataFrame:
+def markov_transitions(spark: SparkSession, root: str, self_loops: bool = False,
+                       journeys: DataFrame | None = None) -> DataFrame:
     """Transition chain of all valid journeys, converting or not."""
-    return M.transitions(valid(spark, root, converting_only=False), self_loops=self_loops)
+    return M.transitions(valid(spark, root, False, journeys), self_loops=self_loops)
 
 
 def markov_transitions_self_loops(spark: SparkSession, root: str) -> DataFrame:
     return markov_transitions(spark, root, self_loops=True)
 
 
-def markov_removal_effects(spark: SparkSession, root: str) -> DataFrame:
-    return M.removal_effects(markov_transitions(spark, root))
+def markov_removal_effects(spark: SparkSession, root: str, journeys: DataFrame | None = None) -> DataFrame:
+    return M.removal_effects(markov_transitions(spark, root, journeys=journeys))
 
 
 def channel_conversion_probability(spark: SparkSession, root: str) -> DataFrame:
     return M.conversion_probabilities(markov_transitions(spark, root))
 
 
-def effect_map(spark: SparkSession, root: str):
-    return M.score_map(markov_removal_effects(spark, root), "channel", "removal_effect")
+def effect_map(spark: SparkSession, root: str, journeys: DataFrame | None = None):
+    return M.score_map(markov_removal_effects(spark, root, journeys), "channel", "removal_effect")
 
 
 def attr_markov(spark: SparkSession, root: str) -> DataFrame:
-    return _weights(spark, root, W.proportional(F.col("path_channels"), effect_map(spark, root)))
+    journeys = parsed_once(spark, root)
+    weights = W.proportional(F.col("path_channels"), effect_map(spark, root, journeys))
+    return valid(spark, root, journeys=journeys).select("journey_id", weights.alias("weights"))
 
 
 def attr_shapley(spark: SparkSession, root: str, size: int = 4) -> DataFrame:
@@ -117,19 +128,20 @@ def attr_shapley_by_position(spark: SparkSession, root: str, size: int = 4) -> D
     return SH.shapley_by_position(valid(spark, root), size=size)
 
 
-def attributed(spark: SparkSession, root: str) -> DataFrame:
+def attributed(spark: SparkSession, root: str, journeys: DataFrame | None = None) -> DataFrame:
     """Valid converting journeys with the seven weight arrays."""
-    return A.with_model_weights(valid(spark, root), effect_map(spark, root))
+    journeys = parsed_once(spark, root) if journeys is None else journeys
+    return A.with_model_weights(valid(spark, root, journeys=journeys), effect_map(spark, root, journeys))
 
 
 def path_exports_attribution(spark: SparkSession, root: str, target: str | None = None,
                              quarantine: str | None = None) -> DataFrame:
     """Store per-journey weights partitioned by conversion date, after
     setting malformed rows aside; returns the stored rows."""
-    everything = parsed(spark, root)
+    everything = parsed_once(spark, root)
     write_table(everything.where(~F.col("valid")),
                 quarantine or default_target(spark, "path_exports_quarantine"))
-    rows = A.with_model_weights(J.valid_journeys(everything), effect_map(spark, root)).select(
+    rows = attributed(spark, root, everything).select(
         "journey_id", "conversion_date", "path_channels", "path_hours", *A.STEP_MODELS
     )
     target = target or default_target(spark, "path_exports_attribution")
@@ -141,8 +153,11 @@ def path_exports_attribution(spark: SparkSession, root: str, target: str | None
 
 def attribution_by_channel_exports(spark: SparkSession, root: str) -> DataFrame:
     """Total credit per channel under all eight models."""
-    by_channel = A.credit_by_channel(attributed(spark, root))
-    shapley = attr_shapley(spark, root).withColumnRenamed("shapley_value", "attr_shapley")
+    journeys = parsed_once(spark, root)
+    by_channel = A.credit_by_channel(attributed(spark, root, journeys))
+    shapley = SH.shapley_values(valid(spark, root, journeys=journeys)).withColumnRenamed(
+        "shapley_value", "attr_shapley"
+    )
     return by_channel.join(shapley, "channel", "left").select(
         "channel", *A.STEP_MODELS, F.coalesce(F.col("attr_shapley"), F.lit(0.0)).alias("attr_shapley")
     )

@@ -14,6 +14,7 @@ from trailcredit.operators import acquisition as acq
 from trailcredit.operators import paths as P
 from trailcredit.operators import sessions as S
 from trailcredit.sources.events import date_window, read_events
+from trailcredit.sources.sinks import ensure_checkpoint_dir
 from trailcredit.sources.tables import read_channel_rules, table_path
 
 AS_OF = "2026-12-01"
@@ -161,9 +162,15 @@ def paths(
     widen_scan: bool = False,
     **kw,
 ) -> DataFrame:
-    """Sorted step arrays per journey, before rendering."""
+    """Sorted step arrays per journey, before rendering.
+
+    The session table feeds the journeys, the steps and the anonymous
+    journeys; it is checkpointed once so the events are scanned and
+    shuffled a single time.
+    """
     scan_days = period + lookback if widen_scan else period
-    chans = session_channels(spark, root, as_of, scan_days, **kw)
+    ensure_checkpoint_dir(spark)
+    chans = session_channels(spark, root, as_of, scan_days, **kw).checkpoint()
     return P.conversion_paths(chans, as_of, period, lookback)
 
 
