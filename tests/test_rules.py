@@ -63,3 +63,22 @@ def test_rule_sets_end_with_a_catch_all(rules):
 def test_unknown_rule_set_is_an_error(rules):
     with pytest.raises(ValueError):
         load_rules(rules, "no_such_set")
+
+
+def test_unusable_tests_never_hold(spark):
+    # Made-up rule rows with the defects a hand-edited rule table can have.
+    rows = [
+        (1, "s", 1, "broken_op", 1, "medium", None, "cpc"),
+        (2, "s", 2, "broken_field", 1, None, "equals", "cpc"),
+        (3, "s", 3, "no_value", 1, "medium", "equals", None),
+        (4, "s", 4, "loose", None, "medium", "equals", "never"),
+        (5, "s", 4, "loose", 1, "medium", "equals", "cpc"),
+        (6, "s", 5, "(other)", None, None, None, None),
+    ]
+    from trailcredit.schema import CHANNEL_RULES
+
+    table = spark.createDataFrame(rows, CHANNEL_RULES)
+    classify = classifier(table, "s")
+    df = spark.createDataFrame([("x", "cpc", None), ("x", "cpm", None)], "s string, m string, c string")
+    got = [r.ch for r in df.select(classify(F.col("s"), F.col("m"), F.col("c")).alias("ch")).collect()]
+    assert got == ["loose", "(other)"]

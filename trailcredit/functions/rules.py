@@ -4,7 +4,10 @@ A rule set is a list of rules in ``rule_order``; the lowest rule whose every
 clause holds assigns its channel. A clause holds when any of its tests holds.
 A rule without tests always holds, which is how a set ends with a catch-all.
 Tests compare case-sensitively against the already lower-cased field, and a
-NULL field fails every test except ``is_null``.
+NULL field fails every test except ``is_null``. A row without a clause
+number is not a test. A test that cannot be evaluated (no field, an unknown
+operation, or no operand where one is needed) never holds, so a clause made
+only of such tests fails.
 
 The rule table is configuration, not data: it is small and does not grow
 with traffic. It is read once on the driver and compiled into a single
@@ -51,17 +54,15 @@ def load_rules(rules: DataFrame, rule_set: str) -> list[Rule]:
         rule = by_order.setdefault(r["rule_order"], Rule(r["rule_order"], r["channel"]))
         if rule.channel != r["channel"]:
             raise ValueError(f"rule {r['rule_order']} of {rule_set!r} names two channels")
-        if r["clause"] is None or r["op"] is None:
+        if r["clause"] is None:
             continue
-        if r["op"] not in OPS:
-            raise ValueError(f"unknown test {r['op']!r}")
-        if r["field"] not in FIELDS:
-            raise ValueError(f"unknown field {r['field']!r}")
         rule.clauses.setdefault(r["clause"], []).append((r["field"], r["op"], r["value"]))
     return [by_order[k] for k in sorted(by_order)]
 
 
-def _test(value: Column, op: str, operand: str | None) -> Column:
+def _test(value: Column | None, op: str | None, operand: str | None) -> Column:
+    if value is None or op not in OPS:
+        return F.lit(False)
     if op == "is_null":
         return value.isNull()
     if operand is None:
@@ -83,7 +84,7 @@ def rule_condition(rule: Rule, fields: dict[str, Column]) -> Column:
     for clause in sorted(rule.clauses):
         any_test = F.lit(False)
         for fname, op, operand in rule.clauses[clause]:
-            any_test = any_test | _test(fields[fname], op, operand)
+            any_test = any_test | _test(fields.get(fname), op, operand)
         cond = cond & any_test
     return cond
 

@@ -37,13 +37,14 @@ flat AS (
 combos AS (SELECT DISTINCT source, medium, campaign FROM flat),
 tests AS (
   SELECT c.source, c.medium, c.campaign, r.rule_order, r.channel, r.clause,
-         CASE WHEN r.clause IS NULL THEN TRUE ELSE coalesce(
+         CASE WHEN r.clause IS NULL THEN TRUE
+              WHEN r.field IS NULL OR r.field NOT IN ('source', 'medium', 'campaign') THEN FALSE ELSE coalesce(
            CASE r.op
-             WHEN 'is_null' THEN (CASE r.field WHEN 'source' THEN c.source WHEN 'medium' THEN c.medium ELSE c.campaign END) IS NULL
-             WHEN 'equals' THEN (CASE r.field WHEN 'source' THEN c.source WHEN 'medium' THEN c.medium ELSE c.campaign END) = r.value
-             WHEN 'contains' THEN contains(CASE r.field WHEN 'source' THEN c.source WHEN 'medium' THEN c.medium ELSE c.campaign END, r.value)
-             WHEN 'starts_with' THEN starts_with(CASE r.field WHEN 'source' THEN c.source WHEN 'medium' THEN c.medium ELSE c.campaign END, r.value)
-             WHEN 'ends_with' THEN ends_with(CASE r.field WHEN 'source' THEN c.source WHEN 'medium' THEN c.medium ELSE c.campaign END, r.value)
+             WHEN 'is_null' THEN (CASE r.field WHEN 'source' THEN c.source WHEN 'medium' THEN c.medium WHEN 'campaign' THEN c.campaign END) IS NULL
+             WHEN 'equals' THEN (CASE r.field WHEN 'source' THEN c.source WHEN 'medium' THEN c.medium WHEN 'campaign' THEN c.campaign END) = r.value
+             WHEN 'contains' THEN contains(CASE r.field WHEN 'source' THEN c.source WHEN 'medium' THEN c.medium WHEN 'campaign' THEN c.campaign END, r.value)
+             WHEN 'starts_with' THEN starts_with(CASE r.field WHEN 'source' THEN c.source WHEN 'medium' THEN c.medium WHEN 'campaign' THEN c.campaign END, r.value)
+             WHEN 'ends_with' THEN ends_with(CASE r.field WHEN 'source' THEN c.source WHEN 'medium' THEN c.medium WHEN 'campaign' THEN c.campaign END, r.value)
            END, FALSE) END AS ok
   FROM combos c CROSS JOIN (SELECT * FROM channel_rules WHERE rule_set = '{rule_set}') r
 ),
