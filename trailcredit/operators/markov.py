@@ -57,8 +57,10 @@ def transitions(
     states_col: str = "path_channels",
     conversion_col: str | None = "conversion",
     self_loops: bool = False,
+    keys: tuple[str, ...] = (),
 ) -> DataFrame:
-    """``(from_state, to_state, transitions, probability)`` of the chain.
+    """``(*keys, from_state, to_state, transitions, probability)`` of the
+    chain, or of one chain per value of ``keys``.
 
     ``conversion_col=None`` treats every journey as converting.
     """
@@ -70,11 +72,11 @@ def transitions(
         F.slice(seq, 2, m),
         lambda a, b: F.struct(a.alias("from_state"), b.alias("to_state")),
     )
-    edges = journeys.select(F.inline(pairs))
+    edges = journeys.select(*keys, F.inline(pairs))
     if not self_loops:
         edges = edges.where(F.col("from_state") != F.col("to_state"))
-    counted = edges.groupBy("from_state", "to_state").agg(F.count(F.lit(1)).alias("transitions"))
-    leaving = F.sum("transitions").over(Window.partitionBy("from_state"))
+    counted = edges.groupBy(*keys, "from_state", "to_state").agg(F.count(F.lit(1)).alias("transitions"))
+    leaving = F.sum("transitions").over(Window.partitionBy(*keys, "from_state"))
     return counted.withColumn("probability", F.col("transitions") / leaving)
 
 
@@ -128,27 +130,46 @@ def solve_chain(edges: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
-def chain_solution(edges: DataFrame) -> DataFrame:
-    """Solve the chain on an executor; one row per non-absorbing state."""
-    states = edges.select(F.col("from_state").alias("s")).unionByName(edges.select(F.col("to_state").alias("s")))
-    n = states.select(F.count_distinct("s")).first()[0]
+def chain_solution(edges: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Solve the chain on an executor; one row per non-absorbing state.
+
+    With ``keys`` every chain (one per key value) is solved in its own
+    group, so independent chains run in parallel tasks. The largest chain's
+    state count is checked first: a group holds at most the square of it
+    in edges, whatever the number of journeys.
+    """
+    states = edges.select(*keys, F.col("from_state").alias("s")).unionByName(
+        edges.select(*keys, F.col("to_state").alias("s"))
+    )
+    n = (
+        states.groupBy(*keys).agg(F.count_distinct("s").alias("n"))
+        .agg(F.max("n")).first()[0]
+    ) or 0
     if n > MAX_DENSE_STATES + 2:
         raise ValueError(f"{n} states exceed the dense limit of {MAX_DENSE_STATES}")
-
-    def solve(batch: pd.DataFrame) -> pd.DataFrame:
-        return solve_chain(batch)
-
+    schema = SOLUTION
+    if keys:
+        key_fields = [edges.schema[k] for k in keys]
+        schema = T.StructType([*key_fields, *SOLUTION.fields])
+
+    def solve(key: tuple, batch: pd.DataFrame) -> pd.DataFrame:
+        out = solve_chain(batch)
+        for name, value in zip(keys, key):
+            out.insert(list(keys).index(name), name, value)
+        return out
+
+    grouping = list(keys) or [F.lit(0).alias("_chain")]
     return (
-        edges.select("from_state", "to_state", "transitions")
-        .groupBy(F.lit(0).alias("_chain"))
-        .applyInPandas(lambda key, pdf: solve(pdf), SOLUTION)
+        edges.select(*keys, "from_state", "to_state", "transitions")
+        .groupBy(*grouping)
+        .applyInPandas(solve, schema)
     )
 
 
-def removal_effects(edges: DataFrame, state_name: str = "channel") -> DataFrame:
-    """``(state, removal_effect, share)``; shares sum to 1."""
-    return chain_solution(edges).where(F.col("state") != F.lit(START)).select(
-        F.col("state").alias(state_name), "removal_effect", "share"
+def removal_effects(edges: DataFrame, state_name: str = "channel", keys: tuple[str, ...] = ()) -> DataFrame:
+    """``(*keys, state, removal_effect, share)``; shares sum to 1 per chain."""
+    return chain_solution(edges, keys).where(F.col("state") != F.lit(START)).select(
+        *keys, F.col("state").alias(state_name), "removal_effect", "share"
     )
 
 

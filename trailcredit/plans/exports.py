@@ -177,6 +177,21 @@ def attribution_value_weighted(spark: SparkSession, root: str) -> DataFrame:
     return A.credit_by_channel(attributed(spark, root), value_col="conversion_value")
 
 
+def attribution_by_date_value_weighted(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue credit per conversion date and channel under the seven
+    per-journey models; summing the dates gives ``attribution_value_weighted``."""
+    return A.credit_by_channel(attributed(spark, root), keys=("conversion_date",), value_col="conversion_value")
+
+
+def markov_removal_effects_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Removal effects of a chain fitted on each conversion month's valid
+    journeys alone, to follow how channel effects drift. The months' chains
+    are solved in parallel, one task each."""
+    journeys = valid(spark, root, False).withColumn("conversion_month", F.trunc("conversion_date", "month"))
+    edges = M.transitions(journeys, keys=("conversion_month",))
+    return M.removal_effects(edges, keys=("conversion_month",))
+
+
 def model_comparison(spark: SparkSession, root: str) -> DataFrame:
     models = (*A.STEP_MODELS, "attr_shapley")
     return A.model_comparison(attribution_by_channel_exports(spark, root), models)
