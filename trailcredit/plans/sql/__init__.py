@@ -1,11 +1,13 @@
 """DuckDB SQL that states what some queries return, for tests.
 
 Each query's SQL is its own file named for what it computes. Files that
-start with ``,`` or ``SELECT`` are bodies that follow a shared prefix of
+start with ``,`` or ``SELECT`` are bodies that follow shared prefixes of
 common table expressions: ``valid_journeys.sql`` for reports over exported
-journeys, ``session_summary.sql`` for reports over sessions. The SQL reads
-tables registered under their own names (``web_events``, ``path_exports``,
-``channel_rules``) and uses the queries' default parameters.
+journeys, ``session_summary.sql`` for reports over sessions, and
+``journey_pairs.sql`` after it for reports over the lookback pairs of
+converting sessions. The SQL reads tables registered under their own names
+(``web_events``, ``path_exports``, ``channel_rules``) and uses the queries'
+default parameters.
 """
 
 from __future__ import annotations
@@ -30,8 +32,19 @@ SESSION_REPORTS = {
     # name: (days scanned, rule set, campaign used by the rules, extra format values)
     "traffic_acquisition": (30, "default", "ft.campaign", {}),
     "channel_report": (30, "default", "ft.campaign", {}),
+    "channel_report_by_day": (30, "default", "ft.campaign", {}),
+    "top_sources_per_channel": (30, "default", "ft.campaign", {}),
     "session_first_touch": (30, "default", "ft.campaign", {}),
+    "session_channels": (90, "with_direct", "CAST(NULL AS VARCHAR)", {}),
     "conversion_paths": (90, "with_direct", "CAST(NULL AS VARCHAR)", {"lookback": 30}),
+    "journey_steps": (90, "with_direct", "CAST(NULL AS VARCHAR)", {"lookback": 30}),
+}
+# Reports over the lookback pairs, which follow the session prefix.
+PAIR_REPORTS = ("conversion_paths", "journey_steps")
+# Statements of their own over the shards of a trailing window: name -> days.
+WINDOW_QUERIES = {
+    "session_touches": 30,
+    "scan_date_window": 30,
 }
 AS_OF = dt.date(2026, 12, 1)
 
@@ -44,8 +57,16 @@ def reference_sql(as_of: dt.date = AS_OF) -> dict[str, str]:
     """Query name -> complete DuckDB statement."""
     out = {name: _read("valid_journeys") + _read(name) for name in JOURNEY_REPORTS}
     for name, (days, rule_set, campaign, extra) in SESSION_REPORTS.items():
-        lo = as_of - dt.timedelta(days=days)
-        hi = as_of - dt.timedelta(days=1)
-        values = {"lo": lo.isoformat(), "hi": hi.isoformat(), "rule_set": rule_set, "campaign": campaign, **extra}
-        out[name] = (_read("session_summary") + _read(name)).format(**values)
+        lo, hi = _window(as_of, days)
+        values = {"lo": lo, "hi": hi, "rule_set": rule_set, "campaign": campaign, **extra}
+        pairs = _read("journey_pairs") if name in PAIR_REPORTS else ""
+        out[name] = (_read("session_summary") + pairs + _read(name)).format(**values)
+    for name, days in WINDOW_QUERIES.items():
+        lo, hi = _window(as_of, days)
+        out[name] = _read(name).format(lo=lo, hi=hi)
     return out
+
+
+def _window(as_of: dt.date, days: int) -> tuple[str, str]:
+    """First and last shard day of a trailing window that excludes ``as_of``."""
+    return (as_of - dt.timedelta(days=days)).isoformat(), (as_of - dt.timedelta(days=1)).isoformat()
