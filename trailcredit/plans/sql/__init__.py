@@ -46,6 +46,15 @@ WINDOW_QUERIES = {
     "session_touches": 30,
     "scan_date_window": 30,
 }
+# Statements of their own over every shard, with no parameters.
+WHOLE_TABLE_QUERIES = (
+    "event_param_values",
+    "visitors_and_sessions_by_day",
+    "hot_visitors",
+    "late_event_report",
+    "duplicate_events_report",
+    "event_ingest_validation",
+)
 AS_OF = dt.date(2026, 12, 1)
 
 
@@ -64,6 +73,8 @@ def reference_sql(as_of: dt.date = AS_OF) -> dict[str, str]:
     for name, days in WINDOW_QUERIES.items():
         lo, hi = _window(as_of, days)
         out[name] = _read(name).format(lo=lo, hi=hi)
+    for name in WHOLE_TABLE_QUERIES:
+        out[name] = _read(name)
     return out
 
 
