@@ -28,19 +28,40 @@ JOURNEY_REPORTS = (
     "markov_transitions",
     "attr_shapley",
 )
+PATH_STARTS = (
+    ",\n       string_agg(strftime(make_timestamp(step_start), '%Y-%m-%d %H:%M:%S.%f'), ' > '\n"
+    "                  ORDER BY step_start, is_journey, step_id NULLS FIRST) AS path_starts"
+)
+NO_CAMPAIGN = "CAST(NULL AS VARCHAR)"
+PATHS = {"lookback": 30, "extra_columns": ""}
 SESSION_REPORTS = {
-    # name: (days scanned, rule set, campaign used by the rules, extra format values)
+    # name: (days scanned, rule set, campaign used by the rules, other format values)
     "traffic_acquisition": (30, "default", "ft.campaign", {}),
     "channel_report": (30, "default", "ft.campaign", {}),
     "channel_report_by_day": (30, "default", "ft.campaign", {}),
     "top_sources_per_channel": (30, "default", "ft.campaign", {}),
     "session_first_touch": (30, "default", "ft.campaign", {}),
-    "session_channels": (90, "with_direct", "CAST(NULL AS VARCHAR)", {}),
-    "conversion_paths": (90, "with_direct", "CAST(NULL AS VARCHAR)", {"lookback": 30}),
-    "journey_steps": (90, "with_direct", "CAST(NULL AS VARCHAR)", {"lookback": 30}),
+    "session_channels": (90, "with_direct", NO_CAMPAIGN, {}),
+    "conversion_paths": (90, "with_direct", NO_CAMPAIGN, PATHS),
+    "conversion_paths_check": (90, "with_direct", NO_CAMPAIGN, {**PATHS, "extra_columns": PATH_STARTS}),
+    "conversion_paths_with_lookback": (120, "with_direct", NO_CAMPAIGN, {**PATHS, "period": 90}),
+    "conversion_paths_by_customer": (90, "with_direct", NO_CAMPAIGN, {**PATHS, "visitor": "user_id"}),
+    "conversion_paths_custom_conversion": (
+        90, "with_direct", NO_CAMPAIGN, {**PATHS, "conversion_event": "add_to_cart"}
+    ),
+    "conversion_paths_with_campaign": (90, "with_direct", "ft.campaign", PATHS),
+    "journey_steps": (90, "with_direct", NO_CAMPAIGN, {"lookback": 30}),
+}
+# Bodies that render the path table from the lookback pairs.
+PATH_BODIES = {
+    "conversion_paths_check": "conversion_paths",
+    "conversion_paths_with_lookback": "conversion_paths",
+    "conversion_paths_by_customer": "conversion_paths",
+    "conversion_paths_custom_conversion": "conversion_paths",
+    "conversion_paths_with_campaign": "conversion_paths",
 }
 # Reports over the lookback pairs, which follow the session prefix.
-PAIR_REPORTS = ("conversion_paths", "journey_steps")
+PAIR_REPORTS = ("conversion_paths", "journey_steps", *PATH_BODIES)
 # Statements of their own over the shards of a trailing window: name -> days.
 WINDOW_QUERIES = {
     "session_touches": 30,
@@ -67,9 +88,21 @@ def reference_sql(as_of: dt.date = AS_OF) -> dict[str, str]:
     out = {name: _read("valid_journeys") + _read(name) for name in JOURNEY_REPORTS}
     for name, (days, rule_set, campaign, extra) in SESSION_REPORTS.items():
         lo, hi = _window(as_of, days)
-        values = {"lo": lo, "hi": hi, "rule_set": rule_set, "campaign": campaign, **extra}
+        extra = dict(extra)
+        period_lo, _ = _window(as_of, extra.pop("period", days))
+        values = {
+            "lo": lo,
+            "hi": hi,
+            "period_lo": period_lo,
+            "rule_set": rule_set,
+            "campaign": campaign,
+            "visitor": "user_pseudo_id",
+            "conversion_event": "purchase",
+            **extra,
+        }
         pairs = _read("journey_pairs") if name in PAIR_REPORTS else ""
-        out[name] = (_read("session_summary") + pairs + _read(name)).format(**values)
+        body = _read(PATH_BODIES.get(name, name))
+        out[name] = (_read("session_summary") + pairs + body).format(**values)
     for name, days in WINDOW_QUERIES.items():
         lo, hi = _window(as_of, days)
         out[name] = _read(name).format(lo=lo, hi=hi)

@@ -6,6 +6,6 @@ SELECT ga_client_id, journey_id,
                   ORDER BY step_start, is_journey, step_id NULLS FIRST) AS path_timestamps,
        TRUE AS conversion,
        max(conversions)::BIGINT AS conversions_in_session,
-       max(conversion_value) AS conversion_value
+       max(conversion_value) AS conversion_value{extra_columns}
 FROM pairs
 GROUP BY ga_client_id, journey_id, j_start

@@ -1,5 +1,5 @@
 , journeys AS (
-  SELECT * FROM chans WHERE conversions > 0 AND CAST(make_timestamp(start_us) AS DATE) >= DATE '{lo}'
+  SELECT * FROM chans WHERE conversions > 0 AND CAST(make_timestamp(start_us) AS DATE) >= DATE '{period_lo}'
 ),
 pairs AS (
   SELECT j.ga_client_id, j.session_id AS journey_id, j.start_us AS j_start, j.conversions, j.conversion_value,

@@ -1,8 +1,9 @@
--- Sessions of the shards from {lo} to {hi} with their first eligible touch,
+-- Sessions of the shards from {lo} to {hi}, keyed by {visitor} and counting
+-- {conversion_event} events as conversions, with their first eligible touch,
 -- and channels of first touches under rule set {rule_set}; a prefix of the
 -- session reports below (DuckDB).
 WITH raw AS (
-  SELECT user_pseudo_id AS ga_client_id, event_timestamp, event_name,
+  SELECT {visitor} AS ga_client_id, event_timestamp, event_name,
          ecommerce.purchase_revenue AS revenue,
          list_filter(event_params, lambda p: p.key = 'ga_session_id')[1].value.int_value AS gsid,
          lower(list_filter(event_params, lambda p: p.key = 'source')[1].value.string_value) AS source,
@@ -25,7 +26,7 @@ summary AS (
                ORDER BY event_timestamp NULLS FIRST, source NULLS FIRST, medium NULLS FIRST,
                         campaign NULLS FIRST, name NULLS FIRST, entrances NULLS FIRST)
            FILTER (WHERE eligible) AS ft,
-         count(*) FILTER (WHERE event_name = 'purchase')::BIGINT AS conversions,
+         count(*) FILTER (WHERE event_name = '{conversion_event}')::BIGINT AS conversions,
          sum(revenue) AS conversion_value
   FROM fields GROUP BY 1, 2
 ),
