@@ -75,6 +75,7 @@ WHOLE_TABLE_QUERIES = (
     "late_event_report",
     "duplicate_events_report",
     "event_ingest_validation",
+    "classify_traffic",
 )
 AS_OF = dt.date(2026, 12, 1)
 
