@@ -41,6 +41,7 @@ SESSION_REPORTS = {
     "channel_report_by_day": (30, "default", "ft.campaign", {}),
     "top_sources_per_channel": (30, "default", "ft.campaign", {}),
     "session_first_touch": (30, "default", "ft.campaign", {}),
+    "report_reconciliation": (30, "default", "ft.campaign", {}),
     "session_channels": (90, "with_direct", NO_CAMPAIGN, {}),
     "conversion_paths": (90, "with_direct", NO_CAMPAIGN, PATHS),
     "conversion_paths_check": (90, "with_direct", NO_CAMPAIGN, {**PATHS, "extra_columns": PATH_STARTS}),

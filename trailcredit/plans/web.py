@@ -230,26 +230,43 @@ def journey_steps(
 
 
 def report_reconciliation(spark: SparkSession, root: str, as_of=AS_OF, days: int = DAYS) -> DataFrame:
-    """One row that checks sessions, acquisition and channel report agree."""
+    """One row that checks sessions, acquisition and channel report agree.
+
+    The three reports and the raw purchase flags are stacked into one long
+    table of (part, conversions, value) and totalled by a single global
+    aggregation, so no join is needed to put the totals side by side.
+    """
     fields = window_fields(spark, root, as_of, days)
     summary = S.session_summary(fields)
     acquisition = acq.traffic_acquisition(summary)
     channels = acq.channel_report(acquisition, classifier(rules(spark, root), "default"))
 
-    def totals(df: DataFrame, prefix: str) -> DataFrame:
-        return df.agg(
-            F.coalesce(F.sum("conversions"), F.lit(0)).cast("long").alias(f"{prefix}_conversions"),
-            F.coalesce(F.sum("conversion_value"), F.lit(0.0)).alias(f"{prefix}_value"),
+    def part(df: DataFrame, name: str, conversions, value) -> DataFrame:
+        return df.select(
+            F.lit(name).alias("part"),
+            conversions.cast("long").alias("conversions"),
+            value.cast("double").alias("value"),
         )
 
-    raw = date_window(events(spark, root), as_of, days).agg(
-        F.count_if(F.col("event_name") == "purchase").alias("raw_purchases")
+    raw = date_window(events(spark, root), as_of, days)
+    stacked = (
+        part(summary, "sessions", F.col("conversions"), F.col("conversion_value"))
+        .unionByName(part(acquisition, "acquisition", F.col("conversions"), F.col("conversion_value")))
+        .unionByName(part(channels, "channel", F.col("conversions"), F.col("conversion_value")))
+        .unionByName(part(raw, "raw", (F.col("event_name") == F.lit("purchase")).cast("int"), F.lit(None)))
     )
-    row = (
-        totals(summary, "sessions")
-        .join(totals(acquisition, "acquisition"), how="cross")
-        .join(totals(channels, "channel"), how="cross")
-        .join(raw, how="cross")
+
+    def total(name: str, column: str, zero):
+        return F.coalesce(F.sum(F.when(F.col("part") == F.lit(name), F.col(column))), zero)
+
+    row = stacked.agg(
+        total("sessions", "conversions", F.lit(0).cast("long")).alias("sessions_conversions"),
+        total("acquisition", "conversions", F.lit(0).cast("long")).alias("acquisition_conversions"),
+        total("channel", "conversions", F.lit(0).cast("long")).alias("channel_conversions"),
+        total("raw", "conversions", F.lit(0).cast("long")).alias("raw_purchases"),
+        total("sessions", "value", F.lit(0.0)).alias("sessions_value"),
+        total("acquisition", "value", F.lit(0.0)).alias("acquisition_value"),
+        total("channel", "value", F.lit(0.0)).alias("channel_value"),
     )
     values = ["sessions_value", "acquisition_value", "channel_value"]
 
