@@ -33,3 +33,18 @@ def test_reasons_in_order(spark):
     assert ok.path_channels == ["a", "b"] and ok.path_hours == [5, 0]
     bad = [r for r in parsed if r.journey_id == "upper"][0]
     assert bad.path_channels is None and bad.path_hours is None
+
+
+def test_a_placeholder_id_on_many_rows_is_one_conflict_and_never_a_window(spark):
+    # Made-up export where an empty placeholder id sits on many differing rows,
+    # each also exported twice, next to ordinary journeys.
+    hot = [("", "a", "0", True, 1, float(i)) for i in range(300)]
+    rows = hot + hot + [(f"j{i}", "a > b", "1 > 0", True, 1, 1.0) for i in range(50)]
+    parsed = J.parse_path_exports(exports_df(spark, rows))
+    got = parsed.groupBy("journey_id", "reason").count().collect()
+    by_id = {(r.journey_id if r.journey_id == "" else "j", r.reason or "ok"): 0 for r in got}
+    for r in got:
+        by_id[(r.journey_id if r.journey_id == "" else "j", r.reason or "ok")] += r["count"]
+    assert by_id == {("", "conflict"): 300, ("j", "ok"): 50}
+    plan = parsed._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan

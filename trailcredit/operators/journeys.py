@@ -8,15 +8,20 @@ the path and the last one is 0. Rows equal in every column count once; an
 id that still has several differing rows is a conflict, and all its rows are
 set aside. The first failing check names the reason.
 
-Duplicate removal and the conflict check both group by the journey id, so
-rows with an id are hash-partitioned on it once and both steps run without
-another shuffle. Rows without an id are set aside on their own; they never
-meet in one task, however many there are.
+Duplicate removal is an aggregation on whole rows, so copies of one row
+combine map-side before any shuffle. The conflict check counts the distinct
+rows of every id with another aggregation that also combines map-side, and
+keeps only the ids with more than one version; that list is joined back to
+the rows. Conflicts are rare, so adaptive execution usually broadcasts the
+list and the rows are never shuffled by id; when it is large, the join is a
+sort-merge join whose skewed ids (say a placeholder id carried by a third of
+all rows) adaptive execution splits over several tasks. No step gathers all
+rows of one id in one task. Rows without an id are set aside on their own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEPARATOR = " > "
@@ -91,15 +96,17 @@ def _checked(df: DataFrame, conflict: Column) -> DataFrame:
 
 def parse_path_exports(exports: DataFrame) -> DataFrame:
     """One row per distinct input row with ``valid`` and ``reason``."""
-    exports = exports.select(*_INPUT_COLS)
-    with_id = (
-        exports.where(F.col("journey_id").isNotNull())
-        .repartition("journey_id")
-        .dropDuplicates()
+    distinct = exports.select(*_INPUT_COLS).dropDuplicates()
+    with_id = distinct.where(F.col("journey_id").isNotNull())
+    conflicting = (
+        with_id.groupBy("journey_id")
+        .agg(F.count(F.lit(1)).alias("_versions"))
+        .where(F.col("_versions") > F.lit(1))
+        .select("journey_id", F.lit(True).alias("_conflict"))
     )
-    copies = F.count(F.lit(1)).over(Window.partitionBy("journey_id"))
-    keyed = _checked(with_id, copies > F.lit(1))
-    no_id = _checked(exports.where(F.col("journey_id").isNull()).dropDuplicates(), F.lit(False))
+    flagged = with_id.join(conflicting, "journey_id", "left")
+    keyed = _checked(flagged, F.coalesce(F.col("_conflict"), F.lit(False)))
+    no_id = _checked(distinct.where(F.col("journey_id").isNull()), F.lit(False))
     return keyed.unionByName(no_id)
 
 
