@@ -61,9 +61,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     def found(characters: str) -> Column:
         return (F.length("text") - F.length(F.regexp_replace("text", characters, ""))).cast("long")
 
-    return rows.select(
-        "row",
-        "n_words",
+    counts = F.struct(
+        F.col("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         found(r"[#*$%&|<>]+").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
@@ -73,6 +72,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         found("[0-9]+").alias("n_digits"),
         F.size("lines").cast("long").alias("n_lines"),
     )
+    # A generated row keeps later filters from being pushed below, where they would repeat the counting.
+    return rows.select("row", F.inline(F.array(counts)))
 
 
 def with_shares(stats: DataFrame) -> DataFrame:
