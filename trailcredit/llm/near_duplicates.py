@@ -71,46 +71,71 @@ def frequent_shingles(docs: DataFrame, width: int, sample: int = 10_000, at_leas
     return np.sort(counts.select("gram").toArrow()["gram"].to_numpy().view(np.uint64))
 
 
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    bits = np.zeros(BITS, bool)
+    bits[(shingles % np.uint64(BITS)).astype(int)] = True
+    return np.packbits(bits)
+
+
 def first_shingles(docs: DataFrame, width: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """``doc_id, class, n_shingles, first``: as many n-grams as a similar document cannot all lack."""
+    """``doc_id, class, n_shingles, bits, first``: the class, its bitmap, and as
+    many n-grams as a similar document cannot all lack.
+
+    A class that a task has met before gets no n-grams again, so large groups of
+    copies add few rows to any of them.
+    """
 
     def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met: set[int] = set()
         for part in in_parts(batches):
             sets, first = shingle_sets(encoded(part["text"]), width), []
-            for s in sets:
-                take = len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0
-                common = np.isin(s, frequent, assume_unique=True) if len(frequent) else np.zeros(len(s), bool)
+            classes = [_class_of(s) for s in sets]
+            for s, of in zip(sets, classes):
+                take = len(s) - -(-percent * len(s) // 100) + 1 if len(s) and of not in met else 0
+                met.add(of)
+                common = np.isin(s, frequent, assume_unique=True) if take and len(frequent) else np.zeros(len(s), bool)
                 first.append(np.concatenate([s[~common][:take], s[common]])[:take])
             ends = np.concatenate([[0], np.cumsum([len(f) for f in first])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(ends, np.concatenate(first).view(np.int64))
             yield pa.record_batch(
-                [part["doc_id"], np.array([_class_of(s) for s in sets]), np.array([len(s) for s in sets]), lists],
-                names=["doc_id", "class", "n_shingles", "first"],
+                [part["doc_id"], np.array(classes), np.array([len(s) for s in sets]), pa.array([bitmap(s).tobytes() for s in sets], pa.binary()), lists],
+                names=["doc_id", "class", "n_shingles", "bits", "first"],
             )
 
-    return _texts(docs).mapInArrow(order, "doc_id long, class long, n_shingles long, first array<long>")
+    return _texts(docs).mapInArrow(order, "doc_id long, class long, n_shingles long, bits binary, first array<long>")
 
 
 def full_sets(docs: DataFrame, width: int) -> DataFrame:
-    """``class, n, grams, bits``: the whole set and its bitmap, packed as bytes."""
+    """``class, grams``: the whole set, packed as bytes."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_parts(batches):
-            sets = [s for s in shingle_sets(encoded(part["text"]), width) if len(s)]
-            bits = np.zeros((len(sets), BITS), bool)
-            for row, s in zip(bits, sets):
-                row[(s % np.uint64(BITS)).astype(int)] = True
-            yield pa.record_batch(
-                [pa.array([_class_of(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([s.tobytes() for s in sets], pa.binary()), pa.array([b.tobytes() for b in np.packbits(bits, axis=1)], pa.binary())],
-                names=["class", "n", "grams", "bits"],
-            )
+            sets = shingle_sets(encoded(part["text"]), width)
+            yield pa.record_batch([pa.array([_class_of(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], names=["class", "grams"])
+
+    return docs.select("doc_id", "text").mapInArrow(pack, "class long, grams binary")
 
-    return docs.select("doc_id", "text").mapInArrow(pack, "class long, n long, grams binary, bits binary")
 
+def possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The ``a, b`` whose sizes and bitmaps allow a large enough overlap."""
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``a, b`` whose sets have an intersection of at least ``percent`` of their union."""
+    def bound(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            x, y = (np.frombuffer(b"".join(rows[c]), np.uint8).reshape(len(rows), BITS // 8) for c in ("x", "y"))
+            n, m = rows["n"].to_numpy(), rows["m"].to_numpy()
+            overlap = np.minimum(n - np.bitwise_count(x & ~y).sum(1, dtype=np.int64), m - np.bitwise_count(y & ~x).sum(1, dtype=np.int64))
+            yield rows.loc[(100 + percent) * overlap >= percent * (n + m), ["a", "b"]]
+
+    x = classes.select(F.col("class").alias("a"), F.col("n"), F.col("bits").alias("x"))
+    y = classes.select(F.col("class").alias("b"), F.col("n").alias("m"), F.col("bits").alias("y"))
+    return pairs.join(x, "a").join(y, "b").mapInPandas(bound, "a long, b long")
+
+
+def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The ``a, b`` whose sets have an intersection of at least ``percent`` of their union.
+
+    Only the texts of classes in ``pairs`` are cut into n-grams again.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,9 +146,13 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    pairs = saved(pairs)
+    named = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes, "class").select(F.col("smallest").alias("of"))
+    texts = _texts(docs).join(named.distinct(), F.col("doc_id") == F.col("of"))
+    sets = saved(full_sets(texts, width).dropDuplicates(["class"]))
     x = sets.select(F.col("class").alias("a"), F.col("grams").alias("x"))
     y = sets.select(F.col("class").alias("b"), F.col("grams").alias("y"))
-    return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+    return saved(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
 
 
 def tree_pairs(sizes: np.ndarray, bits: np.ndarray, groups: np.ndarray, percent: int) -> np.ndarray:
@@ -190,27 +219,28 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     Two documents are linked when the intersection of their sets of lower-cased
     ``width``-word runs is at least ``percent`` of the union; ``component_id`` is
     the smallest id reachable over links. Documents without words, or with NULL
-    text, are linked with nothing. Repeated rows belong to one class.
+    text, are linked with nothing. Repeated rows belong to one class; rows
+    without an id cannot name a component and link nothing.
     """
     each = saved(first_shingles(docs, width, percent, frequent_shingles(docs, width)))
     full = each.where("n_shingles > 0")
-    classes = full.groupBy("class").agg(F.min("doc_id").alias("smallest"))
-    one = full.join(classes, "class").where(F.expr("doc_id <=> smallest")).select("class", "doc_id", F.explode("first").alias("gram"))
-    shared = one.groupBy("gram").agg(F.min("class").alias("hub"), F.max("class").alias("other")).where("hub <> other").select("gram", "hub")
-    met = saved(one.join(shared, "gram").distinct())
-    texts = _texts(docs).join(met.select("doc_id").distinct(), "doc_id")
-    sets = saved(full_sets(texts, width).dropDuplicates(["class"]))
+    classes = saved(full.groupBy("class").agg(F.min("doc_id").alias("smallest"), F.first("n_shingles").alias("n"), F.first("bits").alias("bits")))
+    grams = full.select("class", F.explode("first").alias("gram")).repartition("gram")
+    shared = grams.groupBy("gram").agg(F.min("class").alias("hub"), F.max("class").alias("other")).where("hub <> other").select("gram", "hub")
+    met = saved(grams.join(shared, "gram").distinct())
     votes = met.where("class <> hub").groupBy("class", "hub").count()
     hubs = votes.groupBy("class").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub"))
+    hubs = possible(hubs.select(F.col("class").alias("a"), F.col("hub").alias("b")), classes, percent)
     labels = saved(met.select("class").distinct().withColumn("label", F.col("class")))
-    labels = merged(labels, saved(verified(hubs.select(F.col("class").alias("a"), F.col("hub").alias("b")), sets, percent)))
+    labels = merged(labels, verified(hubs, classes, docs, width, percent))
 
     apart = met.select("gram", "class").join(labels, "class")
     # Copies share many n-grams; of those with the same classes, one is searched.
-    members = (F.bit_xor(F.xxhash64("class")).alias("members"), F.count("*").alias("n_members"))
+    members = (F.bit_xor(F.xxhash64("class")).alias("members"), F.count("*").alias("n_members"), F.min("class").alias("a"), F.max("class").alias("b"))
     mixed_grams = apart.groupBy("gram").agg(F.min("label").alias("l0"), F.max("label").alias("l1"), *members).where("l0 <> l1")
-    mixed_grams = mixed_grams.groupBy("members", "n_members").agg(F.min("gram").alias("gram")).select("gram")
-    apart = apart.join(mixed_grams, "gram").join(sets.select("class", "n", "bits"), "class")
+    mixed_grams = saved(mixed_grams.groupBy("members", "n_members", "a", "b").agg(F.min("gram").alias("gram")))
+    twos = possible(mixed_grams.where("n_members = 2").select("a", "b").distinct(), classes, percent)
+    apart = apart.join(mixed_grams.where("n_members > 2").select("gram"), "gram").join(classes.select("class", "n", "bits"), "class")
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         bits = np.frombuffer(b"".join(rows["bits"]), np.uint64).reshape(len(rows), -1)
@@ -218,8 +248,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         ids = np.sort(rows["class"].to_numpy()[pairs], axis=1)
         return pd.DataFrame({"a": ids[:, 0], "b": ids[:, 1]})
 
-    left = apart.groupBy("gram").applyInPandas(search, "a long, b long").distinct()
-    labels = merged(labels, saved(verified(left, sets, percent)))
+    left = apart.groupBy("gram").applyInPandas(search, "a long, b long").unionAll(twos).distinct()
+    labels = merged(labels, verified(left, classes, docs, width, percent))
 
     grouped = classes.join(labels, "class").groupBy("label").agg(F.min("smallest").alias("component"))
     found = labels.join(grouped, "label").select("class", "component")
