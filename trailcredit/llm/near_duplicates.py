@@ -242,13 +242,29 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     twos = possible(mixed_grams.where("n_members = 2").select("a", "b").distinct(), classes, percent)
     apart = apart.join(mixed_grams.where("n_members > 2").select("gram"), "gram").join(classes.select("class", "n", "bits"), "class")
 
-    def search(rows: pd.DataFrame) -> pd.DataFrame:
-        bits = np.frombuffer(b"".join(rows["bits"]), np.uint64).reshape(len(rows), -1)
-        pairs = tree_pairs(rows["n"].to_numpy(), bits, rows["label"].to_numpy(), percent)
-        ids = np.sort(rows["class"].to_numpy()[pairs], axis=1)
-        return pd.DataFrame({"a": ids[:, 0], "b": ids[:, 1]})
-
-    left = apart.groupBy("gram").applyInPandas(search, "a long, b long").unionAll(twos).distinct()
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def found(parts: list[pd.DataFrame]) -> pd.DataFrame:
+            rows = pd.concat(parts)
+            grams, sizes, labels, classes = (rows[c].to_numpy() for c in ("gram", "n", "label", "class"))
+            bits = np.frombuffer(b"".join(rows["bits"]), np.uint64).reshape(len(rows), -1)
+            cuts = [0, *(np.flatnonzero(np.diff(grams)) + 1), len(grams)]
+            pairs = np.concatenate([
+                classes[low:high][tree_pairs(sizes[low:high], bits[low:high], labels[low:high], percent)] for low, high in zip(cuts, cuts[1:])
+            ])
+            return pd.DataFrame(np.unique(np.sort(pairs, axis=1), axis=0), columns=["a", "b"])
+
+        held: list[pd.DataFrame] = []
+        for rows in batches:
+            last = rows["gram"] == rows["gram"].iloc[-1]
+            if not last.all() or held and held[-1]["gram"].iloc[-1] != rows["gram"].iloc[-1]:
+                yield found([*held, rows[~last]])
+                held = []
+            held.append(rows[last])
+        if held:
+            yield found(held)
+
+    together = apart.select("gram", "class", "label", "n", "bits").repartition("gram").sortWithinPartitions("gram")
+    left = together.mapInPandas(search, "a long, b long").unionAll(twos).distinct()
     labels = merged(labels, verified(left, classes, docs, width, percent))
 
     grouped = classes.join(labels, "class").groupBy("label").agg(F.min("smallest").alias("component"))
