@@ -77,7 +77,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 
     def within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
-        for part in in_parts(batches):
+        for part in in_parts(batches, 500_000):
             text, *rest = runs_of(encoded(part["text"]))
             parts.append((part["doc_id"].to_numpy(zero_copy_only=False)[text], *rest))
         if parts:
@@ -186,7 +186,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         for batch in batches:
             anchors = batch["anchor"].to_numpy()
             held.append(batch)
-            if sum(b.num_rows for b in held) >= 20_000 and anchors[0] != anchors[-1]:
+            if sum(b.num_rows for b in held) >= 4_000 and anchors[0] != anchors[-1]:
                 at = int(np.searchsorted(anchors, anchors[-1]))
                 held[-1] = batch.slice(0, at)
                 yield flush(pa.Table.from_batches(held))
