@@ -23,9 +23,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on tests in one rule set; a larger table is not configuration.
-MAX_RULE_TESTS = 10_000
-
 FIELDS = ("source", "medium", "campaign")
 OPS = ("equals", "contains", "starts_with", "ends_with", "is_null")
 
@@ -38,15 +35,12 @@ class Rule:
 
 
 def load_rules(rules: DataFrame, rule_set: str) -> list[Rule]:
-    """Read one rule set into ordered ``Rule`` objects (size-checked)."""
+    """Read one rule set into ordered ``Rule`` objects."""
     rows = (
         rules.where(F.col("rule_set") == F.lit(rule_set))
         .select("rule_order", "channel", "clause", "field", "op", "value")
-        .limit(MAX_RULE_TESTS + 1)
         .collect()
     )
-    if len(rows) > MAX_RULE_TESTS:
-        raise ValueError(f"rule set {rule_set!r} has more than {MAX_RULE_TESTS} tests")
     if not rows:
         raise ValueError(f"rule set {rule_set!r} is empty")
     by_order: dict[int, Rule] = {}

@@ -33,10 +33,6 @@ START = "(start)"
 CONVERSION = "(conversion)"
 NULL = "(null)"
 
-# Largest number of transient states solved densely in one task.
-MAX_DENSE_STATES = 6_000
-# Largest number of scores inlined into a per-row lookup map.
-MAX_SCORE_MAP = 200_000
 
 SOLUTION = T.StructType([
     T.StructField("state", T.StringType()),
@@ -91,8 +87,6 @@ def solve_chain(edges: pd.DataFrame) -> pd.DataFrame:
     transient = sorted(set(edges["from_state"]))
     seen = set(transient) | set(edges["to_state"])
     n = len(transient)
-    if n > MAX_DENSE_STATES:
-        raise ValueError(f"{n} transient states exceed the dense limit of {MAX_DENSE_STATES}")
     index = {s: i for i, s in enumerate(transient)}
     out_total = edges.groupby("from_state")["transitions"].sum()
     q = np.zeros((n, n))
@@ -134,19 +128,9 @@ def chain_solution(edges: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Solve the chain on an executor; one row per non-absorbing state.
 
     With ``keys`` every chain (one per key value) is solved in its own
-    group, so independent chains run in parallel tasks. The largest chain's
-    state count is checked first: a group holds at most the square of it
-    in edges, whatever the number of journeys.
+    group, so independent chains run in parallel tasks. A group holds at most
+    the square of its chain's states in edges, whatever the number of journeys.
     """
-    states = edges.select(*keys, F.col("from_state").alias("s")).unionByName(
-        edges.select(*keys, F.col("to_state").alias("s"))
-    )
-    n = (
-        states.groupBy(*keys).agg(F.count_distinct("s").alias("n"))
-        .agg(F.max("n")).first()[0]
-    ) or 0
-    if n > MAX_DENSE_STATES + 2:
-        raise ValueError(f"{n} states exceed the dense limit of {MAX_DENSE_STATES}")
     schema = SOLUTION
     if keys:
         key_fields = [edges.schema[k] for k in keys]
@@ -183,12 +167,10 @@ def conversion_probabilities(edges: DataFrame) -> DataFrame:
 def score_map(scores: DataFrame, key: str, value: str) -> Column:
     """Inline a small ``key -> value`` table as a map literal.
 
-    The table has one row per state, checked against ``MAX_SCORE_MAP``, so
-    every task gets the lookup inside its plan with no join or shuffle.
+    The table has one row per channel, so every task gets the lookup inside
+    its plan with no join or shuffle.
     """
-    rows = scores.select(key, value).limit(MAX_SCORE_MAP + 1).collect()
-    if len(rows) > MAX_SCORE_MAP:
-        raise ValueError(f"more than {MAX_SCORE_MAP} states to look up")
+    rows = scores.select(key, value).collect()
     keys = [r[0] for r in rows if r[0] is not None]
     vals = [float(r[1] or 0.0) for r in rows if r[0] is not None]
     if not keys:

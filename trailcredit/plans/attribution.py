@@ -16,7 +16,7 @@ from trailcredit.operators import markov as M
 from trailcredit.operators import paths as P
 from trailcredit.plans import web
 from trailcredit.plans.web import AS_OF, LOOKBACK, PERIOD
-from trailcredit.sources.sinks import ensure_checkpoint_dir, shared_dir, write_partitioned
+from trailcredit.sources.sinks import ensure_checkpoint_dir, run_target, write_partitioned
 
 JOURNEY_COLS = (
     "ga_client_id",
@@ -30,8 +30,14 @@ JOURNEY_COLS = (
 )
 
 
-def default_target(spark: SparkSession, name: str) -> str:
-    return f"{shared_dir(spark)}/trailcredit/{name}"
+def default_target(spark: SparkSession, name: str, *run: object) -> str:
+    return run_target(spark, f"trailcredit/{name}", *run)
+
+
+def produced(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The stored rows of the conversion dates in ``rows``; other runs may have stored more."""
+    dates = [r[0] for r in rows.select("conversion_date").distinct().collect()]
+    return stored.where(F.col("conversion_date").isin(dates))
 
 
 def journey_arrays(spark: SparkSession, root: str, as_of=AS_OF, period: int = PERIOD,
@@ -52,10 +58,10 @@ def attributed_journeys(spark: SparkSession, root: str, as_of=AS_OF, period: int
                         lookback: int = LOOKBACK, target: str | None = None) -> DataFrame:
     """Store one row per journey with a weight array per model, partitioned
     by conversion date; a rerun replaces only the dates it covers."""
-    rows = attributed(journey_arrays(spark, root, as_of, period, lookback))
-    target = target or default_target(spark, "attributed_journeys")
-    write_partitioned(rows, target, "conversion_date")
-    return spark.read.parquet(target).select(*JOURNEY_COLS, *A.STEP_MODELS)
+    journeys = journey_arrays(spark, root, as_of, period, lookback)
+    target = target or default_target(spark, "attributed_journeys", root, as_of, period, lookback)
+    write_partitioned(attributed(journeys), target, "conversion_date")
+    return produced(spark.read.parquet(target), journeys).select(*JOURNEY_COLS, *A.STEP_MODELS)
 
 
 def attribution_by_channel(spark: SparkSession, root: str, as_of=AS_OF, period: int = PERIOD,
@@ -69,12 +75,11 @@ def channel_attribution_by_date(spark: SparkSession, root: str, as_of=AS_OF, per
                                 lookback: int = LOOKBACK, target: str | None = None) -> DataFrame:
     """Store credit per (conversion date, channel), overwriting only the
     dates produced; returns the stored rows."""
-    rows = A.credit_by_channel(
-        attributed(journey_arrays(spark, root, as_of, period, lookback)), keys=("conversion_date",)
-    )
-    target = target or default_target(spark, "channel_attribution_by_date")
+    journeys = journey_arrays(spark, root, as_of, period, lookback)
+    rows = A.credit_by_channel(attributed(journeys), keys=("conversion_date",))
+    target = target or default_target(spark, "channel_attribution_by_date", root, as_of, period, lookback)
     write_partitioned(rows, target, "conversion_date")
-    return spark.read.parquet(target).select("conversion_date", "channel", *A.STEP_MODELS)
+    return produced(spark.read.parquet(target), journeys).select("conversion_date", "channel", *A.STEP_MODELS)
 
 
 def attribution_run(spark: SparkSession, root: str, as_of=AS_OF, period: int = PERIOD,
@@ -85,8 +90,8 @@ def attribution_run(spark: SparkSession, root: str, as_of=AS_OF, period: int = P
     rows = attributed(journey_arrays(spark, root, as_of, period, lookback))
     ensure_checkpoint_dir(spark)
     rows = rows.checkpoint()
-    journeys_target = journeys_target or default_target(spark, "attribution_run/attributed_journeys")
-    by_date_target = by_date_target or default_target(spark, "attribution_run/channel_attribution_by_date")
+    journeys_target = journeys_target or default_target(spark, "attribution_run/attributed_journeys", root, as_of, period, lookback)
+    by_date_target = by_date_target or default_target(spark, "attribution_run/channel_attribution_by_date", root, as_of, period, lookback)
     write_partitioned(rows, journeys_target, "conversion_date")
     by_date = A.credit_by_channel(rows, keys=("conversion_date",))
     write_partitioned(by_date, by_date_target, "conversion_date")

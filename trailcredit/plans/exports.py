@@ -16,7 +16,8 @@ from trailcredit.operators import markov as M
 from trailcredit.operators import path_reports as R
 from trailcredit.operators import shapley as SH
 from trailcredit.functions import weights as W
-from trailcredit.sources.sinks import ensure_checkpoint_dir, shared_dir, write_partitioned, write_table
+from trailcredit.plans.attribution import produced
+from trailcredit.sources.sinks import ensure_checkpoint_dir, run_target, write_partitioned, write_table
 from trailcredit.sources.tables import read_path_exports, table_path
 
 
@@ -40,15 +41,15 @@ def valid(spark: SparkSession, root: str, converting_only: bool = True,
     return J.valid_journeys(parsed(spark, root) if journeys is None else journeys, converting_only)
 
 
-def default_target(spark: SparkSession, name: str) -> str:
-    return f"{shared_dir(spark)}/trailcredit/{name}"
+def default_target(spark: SparkSession, name: str, root: str) -> str:
+    return run_target(spark, f"trailcredit/{name}", root)
 
 
 def journeys_from_path_exports(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
     """Parse exported paths; store invalid rows with their reason in the
     quarantine table and return every distinct row with ``valid``/``reason``."""
     result = parsed(spark, root)
-    target = quarantine or default_target(spark, "path_exports_quarantine")
+    target = quarantine or default_target(spark, "path_exports_quarantine", root)
     write_table(result.where(~F.col("valid")), target)
     return result
 
@@ -140,13 +141,13 @@ def path_exports_attribution(spark: SparkSession, root: str, target: str | None
     setting malformed rows aside; returns the stored rows."""
     everything = parsed_once(spark, root)
     write_table(everything.where(~F.col("valid")),
-                quarantine or default_target(spark, "path_exports_quarantine"))
+                quarantine or default_target(spark, "path_exports_quarantine", root))
     rows = attributed(spark, root, everything).select(
         "journey_id", "conversion_date", "path_channels", "path_hours", *A.STEP_MODELS
     )
-    target = target or default_target(spark, "path_exports_attribution")
+    target = target or default_target(spark, "path_exports_attribution", root)
     write_partitioned(rows, target, "conversion_date")
-    return spark.read.parquet(target).select(
+    return produced(spark.read.parquet(target), everything.where("valid")).select(
         "journey_id", "conversion_date", "path_channels", "path_hours", *A.STEP_MODELS
     )
 
@@ -166,10 +167,11 @@ def attribution_by_channel_exports(spark: SparkSession, root: str) -> DataFrame:
 def channel_attribution_by_date_exports(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Store credit per conversion date and channel; a rerun overwrites only
     the dates it produces. Returns the stored rows."""
-    rows = A.credit_by_channel(attributed(spark, root), keys=("conversion_date",))
-    target = target or default_target(spark, "channel_attribution_by_date_exports")
+    journeys = parsed_once(spark, root)
+    rows = A.credit_by_channel(attributed(spark, root, journeys), keys=("conversion_date",))
+    target = target or default_target(spark, "channel_attribution_by_date_exports", root)
     write_partitioned(rows, target, "conversion_date")
-    return spark.read.parquet(target).select("conversion_date", "channel", *A.STEP_MODELS)
+    return produced(spark.read.parquet(target), journeys.where("valid")).select("conversion_date", "channel", *A.STEP_MODELS)
 
 
 def attribution_value_weighted(spark: SparkSession, root: str) -> DataFrame:

@@ -30,14 +30,14 @@ from trailcredit.operators import sessions as S
 from trailcredit.plans.web import DAYS, events, rules
 from trailcredit.schema import SESSIONS
 from trailcredit.sources.events import date_window, to_date
-from trailcredit.sources.sinks import ensure_checkpoint_dir, shared_dir, write_partitioned, write_table
+from trailcredit.sources.sinks import ensure_checkpoint_dir, run_target, write_partitioned, write_table
 from trailcredit.sources.upsert import read_or_none, upsert_partitions
 
 SESSION_COLS = ("ga_client_id", "session_id", "session_start", "touches", "conversions", "conversion_value")
 
 
-def _target(spark: SparkSession, name: str) -> str:
-    return f"{shared_dir(spark)}/trailcredit/{name}"
+def _target(spark: SparkSession, name: str, *run: object) -> str:
+    return run_target(spark, f"trailcredit/{name}", *run)
 
 
 def _partials(fields: DataFrame) -> DataFrame:
@@ -84,14 +84,18 @@ def daily_channel_report_refresh(
     target: str | None = None,
 ) -> DataFrame:
     """Channel report per anchor date from ``first`` to ``last``, stored as
-    one partition per ``as_of``; returns the stored rows of the range."""
+    one partition per ``as_of``; returns the stored rows of the range.
+
+    A run that was interrupted goes on after its last anchor date; a finished
+    one starts anew, so late events and changed rules reach every report."""
     lo, hi = to_date(first), to_date(last)
     anchors = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
-    target = target or _target(spark, f"daily_channel_report/{rule_set}_{days}d")
-    stored = read_or_none(spark, target)
-    done = set()
-    if stored is not None:
-        done = {r[0] for r in stored.select("as_of").distinct().collect()}
+    target = target or _target(spark, "daily_channel_report", root, days, rule_set)
+    progress = f"{target}_progress"
+    noted = read_or_none(spark, progress)
+    done = set() if noted is None else {r[0] for r in noted.collect()}
+    if done >= set(anchors):
+        done = set()
     todo = [a for a in anchors if a not in done]
     if todo:
         classify = classifier(rules(spark, root), rule_set)
@@ -101,6 +105,8 @@ def daily_channel_report_refresh(
         for as_of in todo:
             report = acq.channel_report(acq.traffic_acquisition(_window_summary(partials, as_of, days)), classify)
             write_partitioned(report.withColumn("as_of", F.lit(as_of)), target, "as_of")
+            done.add(as_of)
+            write_table(spark.createDataFrame([(d,) for d in sorted(done)], "as_of date"), progress)
     return (
         spark.read.parquet(target)
         .where(F.col("as_of").between(F.lit(lo), F.lit(hi)))
@@ -141,7 +147,7 @@ def merge_sessions(spark: SparkSession, rows: DataFrame, version: str, target: s
 def sessions_incremental_upsert(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Apply every shard in order to the stored session table; resumes
     after the last merged shard. Returns the stored sessions."""
-    target = target or _target(spark, "sessions_incremental")
+    target = target or _target(spark, "sessions_incremental", root)
     progress = f"{target}_progress"
     ev = events(spark, root)
     shards = sorted(r[0] for r in ev.select("event_date").distinct().collect() if r[0] is not None)

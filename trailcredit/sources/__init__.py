@@ -8,6 +8,7 @@ from trailcredit.sources.events import (
 )
 from trailcredit.sources.tables import read_path_exports, read_channel_rules, table_path
 from trailcredit.sources.sinks import (
+    run_target,
     shared_dir,
     write_partitioned,
     write_table,
@@ -22,6 +23,7 @@ __all__ = [
     "read_path_exports",
     "read_channel_rules",
     "table_path",
+    "run_target",
     "shared_dir",
     "write_partitioned",
     "write_table",

@@ -8,24 +8,30 @@ leaves the same rows.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by all executors for checkpoints and stored tables.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
-    when the cluster names none, the SQL warehouse folder is used.
+    Taken from ``spark.checkpoint.dir``; when the cluster names none, the SQL
+    warehouse folder is used. It never depends on what a session did before, so
+    a restarted job finds its stored tables.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         return conf.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
+def run_target(spark: SparkSession, name: str, *run: object) -> str:
+    """Where a job stores ``name`` by default: one folder per input folder and parameters."""
+    key = hashlib.sha1(repr([str(x) for x in run]).encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/{name}/{key}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint`` has a reliable folder to write to."""
     sc = spark.sparkContext

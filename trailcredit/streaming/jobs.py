@@ -183,7 +183,8 @@ def _update_paths(spark: SparkSession, changed: DataFrame, summary_target: str,
     """
     summary = _flat(spark.read.parquet(summary_target))
     touched = (
-        changed.join(summary.select(*KEYS, "start_us"), KEYS)
+        changed.alias("c").join(summary.alias("s"), F.expr(" and ".join(f"c.{k} <=> s.{k}" for k in KEYS)))
+        .select("s.ga_client_id", "s.start_us")
         .groupBy("ga_client_id")
         .agg(F.min("start_us").alias("from_us"))
     )
@@ -244,23 +245,16 @@ def channel_attribution_stream(
     lookback: int = 30,
 ) -> DataFrame:
     """Keep daily credit per channel current. After every batch the Markov
-    chain is refitted on all journeys (its effects move every weight) and
-    only the dates whose credit changed are rewritten."""
+    chain is refitted on all journeys, since its effects move every weight,
+    and the credit table is replaced."""
     credit_target = f"{target}/credit_by_date"
 
     def refresh_credit(paths: DataFrame, batch_id: int) -> None:
         journeys = _journeys_from_paths(paths).checkpoint()
         effects = A.markov_effect_map(journeys, conversion_col=None)
         credit = A.credit_by_channel(A.with_model_weights(journeys, effects), keys=("conversion_date",)).checkpoint()
-        stored = read_or_none(spark, credit_target)
-        if stored is not None:
-            cols = ["conversion_date", "channel", *A.STEP_MODELS]
-            rounded = [F.round(F.col(m), 9).alias(m) for m in A.STEP_MODELS]
-            a = credit.select("conversion_date", "channel", *rounded)
-            b = stored.select("conversion_date", "channel", *rounded)
-            changed_dates = a.exceptAll(b).unionByName(b.exceptAll(a)).select("conversion_date").distinct()
-            credit = credit.join(changed_dates, "conversion_date", "left_semi").select(*cols)
-        write_partitioned(credit, credit_target, "conversion_date")
+        # One row per date and channel: replacing them all also clears dates that lost their journeys.
+        credit.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("conversion_date").parquet(credit_target)
 
     conversion_paths_stream(
         spark, shard_dir, rules, f"{target}/journeys", checkpoint, files_per_trigger, lookback, refresh_credit
