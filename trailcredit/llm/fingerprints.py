@@ -22,6 +22,8 @@ SLOTS = 32
 BLOCK = 8
 #: Hexadecimal digits of one slot in a fingerprint.
 DIGITS = 6
+#: Stands for a missing id while documents are put in order.
+NO_ID = -(2**63)
 
 
 def weighted_terms(text: Column, rows: DataFrame, *keep: str) -> DataFrame:
@@ -102,8 +104,9 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     first). NULL text is empty. Rows that repeat both id and text count once; a
     missing id sorts as the smallest.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.select("*", F.coalesce("doc_id", F.lit(-(2**63))).alias("k1"), F.xxhash64("text").alias("k2"))
+    # Both joins below read the same three columns, so that the texts are shuffled once.
+    texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("k1"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = texts.select("k1", F.xxhash64("text").alias("k2"), "text")
     order = ranked(texts.select("k1", "k2", F.length("text").alias("n")).distinct(), F.col("k1").desc(), F.col("k2"))
     order = saved(order)
     total = order.count()
@@ -113,7 +116,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     starts = texts.join(links, ["k1", "k2"]).select("to1", "to2", "half", F.substring("text", F.lit(1), F.col("half")).alias("start"))
     n = F.length("text")
     both = texts.join(starts, (F.col("k1") == F.col("to1")) & (F.col("k2") == F.col("to2"))).select(
-        "k1", "k2", "doc_id", "text", n.alias("n_chars"),
+        "k1", "k2", F.nullif("k1", F.lit(NO_ID)).alias("doc_id"), "text", n.alias("n_chars"),
         F.concat(F.substring("text", F.lit(1), n - F.col("half")), "start").alias("edited"),
     )
     sides = both.select(
