@@ -1,5 +1,6 @@
 """Shapes of the physical plans that matter at scale."""
 
+from trailcredit.operators import paths as P
 from trailcredit.plans import exports, web
 
 
@@ -26,7 +27,7 @@ def test_scan_reads_only_needed_columns(spark, sf01):
 
 
 def test_no_cartesian_products_or_row_python(spark, sf01):
-    for df in (web.conversion_paths(spark, sf01), exports.attribution_by_channel_exports(spark, sf01),
+    for df in (P.path_table(web.paths(spark, sf01)), exports.attribution_by_channel_exports(spark, sf01),
                web.channel_report(spark, sf01), exports.channel_cooccurrence(spark, sf01)):
         text = plan(df)
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
@@ -34,6 +35,6 @@ def test_no_cartesian_products_or_row_python(spark, sf01):
 
 
 def test_lookback_join_is_an_equi_join_on_visitor_and_day(spark, sf01):
-    text = plan(web.conversion_paths(spark, sf01))
+    text = plan(P.path_table(web.paths(spark, sf01)))
     assert ("SortMergeJoin" in text or "BroadcastHashJoin" in text or "ShuffledHashJoin" in text)
     assert "day" in text

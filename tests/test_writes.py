@@ -50,3 +50,9 @@ def test_incremental_upsert_replay_does_not_double_count(spark, sf001, scratch_d
     stored = spark.read.parquet(target).select(*refresh.SESSION_COLS)
     expected = web.S.build_sessions(web.S.event_fields(ev.where(F.col("event_date").isin(first, second))))
     assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0
+
+
+def test_conversion_paths_store_the_table_they_return(spark, sf01, scratch_dir):
+    target = os.path.join(scratch_dir, "paths")
+    got = web.conversion_paths(spark, sf01, target=target)
+    assert sorted(map(str, got.collect())) == sorted(map(str, spark.read.parquet(target).collect())) != []

@@ -17,8 +17,9 @@ every state's effect exactly, cycles included, instead of one solve per
 removed state.
 
 The solve runs in one Python task on the aggregated transition table, whose
-size is bounded by the square of the number of states, not by the data. The
-number of states is checked before the table is handed over.
+size is bounded by the square of the number of states, not by the data. That
+suits channels, which are few; ``operators.reach`` solves chains whose states
+come from the data across tasks.
 """
 
 from __future__ import annotations

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trailcredit.sources.sinks import ensure_checkpoint_dir
+
 SEPARATOR = " > "
 
 
@@ -181,10 +183,11 @@ def approx_top_paths(journeys: DataFrame, min_share: float = 0.01, slack: float
     """
     if capacity is None:
         capacity = int(2 / slack)
+    ensure_checkpoint_dir(journeys.sparkSession)
     paths = journeys.select(F.array_join("path_channels", SEPARATOR).alias("path"))
     merged = paths.mapInPandas(_misra_gries(capacity), _SUMMARY).groupBy("path").agg(
         F.sum("n").alias("n")
-    )
+    ).checkpoint()
     total = merged.where(F.col("path").isNull()).select(F.sum("n")).scalar()
     cut = F.lit(min_share - slack / 2) * total
     return merged.where(F.col("path").isNotNull() & (F.col("n") >= cut)).select(

@@ -199,6 +199,14 @@ def path_arrays(paths: DataFrame) -> DataFrame:
     )
 
 
+def split_paths(table: DataFrame) -> DataFrame:
+    """The path table with its joined steps as arrays again."""
+    return table.withColumns({
+        "path_channels": F.split("path_channels", SEPARATOR),
+        "path_hours": F.split("path_timestamps", SEPARATOR).cast("array<bigint>"),
+    }).drop("path_timestamps")
+
+
 def step_rows(paths: DataFrame) -> DataFrame:
     """One row per (journey, step) with its 1-based index in the path."""
     return paths.select(

@@ -1,9 +1,8 @@
 """Attribution jobs on journeys built from the event export.
 
 Journeys are the conversion paths of ``plans.web`` (every journey converts);
-each is worth 1. The Markov chain is fitted on the same journeys. The
-journey table feeds both the chain and the weights, so it is cut from its
-lineage once (reliable checkpoint) and read twice from there.
+each is worth 1. The Markov chain is fitted on the same journeys. The stored path
+table feeds both the chain and the weights, so the events are read once.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from trailcredit.operators import attribution as A
 from trailcredit.operators import markov as M
 from trailcredit.operators import paths as P
+from trailcredit.operators.reach import reach_effects
 from trailcredit.plans import web
 from trailcredit.plans.web import AS_OF, LOOKBACK, PERIOD
 from trailcredit.sources.sinks import ensure_checkpoint_dir, run_target, write_partitioned
@@ -42,9 +42,10 @@ def produced(stored: DataFrame, rows: DataFrame) -> DataFrame:
 
 def journey_arrays(spark: SparkSession, root: str, as_of=AS_OF, period: int = PERIOD,
                    lookback: int = LOOKBACK, paths: DataFrame | None = None) -> DataFrame:
-    """Journeys with aligned channel and hour arrays, checkpointed."""
+    """Journeys with aligned channel and hour arrays: the stored path table,
+    or ``paths`` cut from their lineage."""
     if paths is None:
-        paths = web.paths(spark, root, as_of, period, lookback)
+        return P.split_paths(web.conversion_paths(spark, root, as_of, period, lookback)).select(*JOURNEY_COLS)
     ensure_checkpoint_dir(spark)
     return P.path_arrays(paths).select(*JOURNEY_COLS).checkpoint()
 
@@ -116,4 +117,4 @@ def markov_removal_effects_source_medium(spark: SparkSession, root: str, as_of=A
     """Removal effects of a chain whose states are ``source / medium``."""
     paths = web.paths(spark, root, as_of, period, lookback, label=P.source_medium_state)
     journeys = journey_arrays(spark, root, paths=paths)
-    return M.removal_effects(M.transitions(journeys, conversion_col=None), state_name="state")
+    return reach_effects(M.transitions(journeys, conversion_col=None))

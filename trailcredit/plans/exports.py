@@ -48,7 +48,7 @@ def default_target(spark: SparkSession, name: str, root: str) -> str:
 def journeys_from_path_exports(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
     """Parse exported paths; store invalid rows with their reason in the
     quarantine table and return every distinct row with ``valid``/``reason``."""
-    result = parsed(spark, root)
+    result = parsed_once(spark, root)
     target = quarantine or default_target(spark, "path_exports_quarantine", root)
     write_table(result.where(~F.col("valid")), target)
     return result

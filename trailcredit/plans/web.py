@@ -6,6 +6,8 @@ Every job takes ``(spark, root)`` where ``root`` holds ``web_events`` and
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from trailcredit.operators import acquisition as acq
 from trailcredit.operators import paths as P
 from trailcredit.operators import sessions as S
 from trailcredit.sources.events import date_window, read_events
-from trailcredit.sources.sinks import ensure_checkpoint_dir
+from trailcredit.sources.sinks import ensure_checkpoint_dir, run_target, write_table
 from trailcredit.sources.tables import read_channel_rules, table_path
 
 AS_OF = "2026-12-01"
@@ -175,10 +177,18 @@ def paths(
 
 
 def conversion_paths(
-    spark: SparkSession, root: str, as_of=AS_OF, period: int = PERIOD, lookback: int = LOOKBACK
+    spark: SparkSession, root: str, as_of=AS_OF, period: int = PERIOD, lookback: int = LOOKBACK,
+    target: str | None = None,
 ) -> DataFrame:
-    """One row per converting session with its path of channels and hours."""
-    return P.path_table(paths(spark, root, as_of, period, lookback))
+    """One row per converting session with its path of channels and hours.
+
+    Stores the path table that the attribution jobs read, and returns it. The
+    default target gets a new folder per call, so tables read earlier stay whole.
+    """
+    target = target or f"{run_target(spark, 'trailcredit/conversion_paths', root, as_of, period, lookback)}/{uuid.uuid4().hex}"
+    table = P.path_table(paths(spark, root, as_of, period, lookback))
+    write_table(table, target)
+    return spark.read.schema(table.schema).parquet(target)
 
 
 def conversion_paths_check(

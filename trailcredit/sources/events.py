@@ -34,11 +34,20 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
     """Read the event export with the declared nested schema.
 
     Declaring the schema keeps every reader on the same types and avoids
-    schema inference over thousands of files on a cluster.
+    schema inference over thousands of files on a cluster. A declared column
+    that the export lacks raises an error instead of reading as NULL.
     """
+    require_columns(spark, path, EVENTS.fieldNames())
     return spark.read.schema(EVENTS).parquet(path)
 
 
+def require_columns(spark: SparkSession, path: str, names: list[str]) -> None:
+    """Raise ``ValueError`` when the export at ``path`` lacks one of ``names``; reads one footer."""
+    missing = sorted(set(names) - set(spark.read.parquet(path).columns))
+    if missing:
+        raise ValueError(f"{path} lacks the event columns {', '.join(missing)}")
+
+
 def read_sharded_events(
     spark: SparkSession,
     root: str,
@@ -62,6 +71,7 @@ def read_sharded_events(
     else:
         path = f"{root.rstrip('/')}/{prefix}*"
     schema_wo_date = EVENTS.fieldNames()[1:]
+    require_columns(spark, path, schema_wo_date)
     df = spark.read.schema(EVENTS).parquet(path)
     suffix = F.regexp_extract(F.col("_metadata.file_path"), prefix + r"(\d{8})", 1)
     return df.select(suffix.alias("event_date"), *schema_wo_date)
