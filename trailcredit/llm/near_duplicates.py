@@ -4,8 +4,8 @@ Documents with equal n-gram sets form one class. Two classes can only be
 similar enough if they share one of their first n-grams in a common order
 (prefix filter); n-grams that are frequent in a sample come last in that order,
 so that common passages do not bring unrelated documents together. Each class
-is first compared with the one it shares most with, which settles large groups
-of copies with one comparison per class. What shares an n-gram and is still
+is first compared with the likeliest of a few hubs, which settles large groups
+of copies with one comparison per class and turn. What shares an n-gram and is still
 apart is searched with a signature tree: nodes combine the token bitmaps and
 sizes of their documents, and pairs of nodes are given up as soon as the largest
 overlap they allow is too small. All links are verified on the full sets.
@@ -22,10 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailcredit.llm.hashing import encoded, in_parts, mixed, word_hashes
-from trailcredit.llm.tables import read, saved
+from trailcredit.llm.tables import read, stored
 
 BITS = 2048
 FAN_OUT = 8
+#: How often classes are compared with hubs before all that is left is searched; changes the work, never the result.
+HUB_TURNS = 2
 
 
 def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
@@ -117,18 +119,33 @@ def full_sets(docs: DataFrame, width: int) -> DataFrame:
 
 
 def possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """The ``a, b`` whose sizes and bitmaps allow a large enough overlap."""
+    """The ``a, b`` whose sizes and bitmaps allow a large enough overlap, and the ``share`` they allow."""
 
     def bound(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             x, y = (np.frombuffer(b"".join(rows[c]), np.uint8).reshape(len(rows), BITS // 8) for c in ("x", "y"))
             n, m = rows["n"].to_numpy(), rows["m"].to_numpy()
             overlap = np.minimum(n - np.bitwise_count(x & ~y).sum(1, dtype=np.int64), m - np.bitwise_count(y & ~x).sum(1, dtype=np.int64))
-            yield rows.loc[(100 + percent) * overlap >= percent * (n + m), ["a", "b"]]
+            rows["share"] = overlap / (n + m)
+            yield rows.loc[(100 + percent) * overlap >= percent * (n + m), ["a", "b", "share"]]
 
     x = classes.select(F.col("class").alias("a"), F.col("n"), F.col("bits").alias("x"))
     y = classes.select(F.col("class").alias("b"), F.col("n").alias("m"), F.col("bits").alias("y"))
-    return pairs.join(x, "a").join(y, "b").mapInPandas(bound, "a long, b long")
+    return pairs.join(x, "a").join(y, "b").mapInPandas(bound, "a long, b long, share double")
+
+
+def hub_pairs(met: DataFrame, labels: DataFrame, classes: DataFrame, percent: int, turn: int) -> DataFrame:
+    """``a, b``: for each class at most one other, from another group, that it may be similar to.
+
+    One class of each n-gram is its hub, the same for all n-grams of a group of
+    copies and another in each ``turn``. A class takes the hub most like it, so
+    the pairs never outnumber the classes.
+    """
+    named = met.join(labels, "class")
+    hub = F.min_by(F.struct("class", "label"), F.xxhash64("class", F.lit(turn))).alias("hub")
+    hubs = named.groupBy("gram").agg(hub, F.min("label").alias("l0"), F.max("label").alias("l1")).where("l0 <> l1").select("gram", "hub")
+    pairs = named.join(hubs, "gram").where("label <> hub.label").select(F.col("class").alias("a"), F.col("hub.class").alias("b")).distinct()
+    return possible(pairs, classes, percent).groupBy("a").agg(F.max_by("b", F.struct("share", "b")).alias("b"))
 
 
 def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -146,13 +163,13 @@ def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    pairs = saved(pairs)
+    pairs = stored(pairs)
     named = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes, "class").select(F.col("smallest").alias("of"))
     texts = _texts(docs).join(named.distinct(), F.col("doc_id") == F.col("of"))
-    sets = saved(full_sets(texts, width).dropDuplicates(["class"]))
+    sets = stored(full_sets(texts, width).dropDuplicates(["class"]))
     x = sets.select(F.col("class").alias("a"), F.col("grams").alias("x"))
     y = sets.select(F.col("class").alias("b"), F.col("grams").alias("y"))
-    return saved(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
+    return stored(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
 
 
 def tree_pairs(sizes: np.ndarray, bits: np.ndarray, groups: np.ndarray, percent: int) -> np.ndarray:
@@ -199,18 +216,18 @@ def merged(labels: DataFrame, links: DataFrame) -> DataFrame:
     """
     while True:
         a, b = labels.select(F.col("class").alias("a"), F.col("label").alias("u")), labels.select(F.col("class").alias("b"), F.col("label").alias("v"))
-        across = saved(links.join(a, "a").join(b, "b").where("u <> v").select("u", "v").distinct())
+        across = stored(links.join(a, "a").join(b, "b").where("u <> v").select("u", "v").distinct())
         if across.isEmpty():
             return labels
         moves = across.union(across.select("v", "u")).groupBy("u").agg(F.min("v").alias("v")).where("v < u")
-        moves = saved(moves)
+        moves = stored(moves)
         while True:
             onward = moves.select(F.col("u").alias("v"), F.col("v").alias("w"))
-            moved = saved(moves.join(onward, "v", "left").select("u", F.coalesce("w", "v").alias("v"), F.col("w").isNotNull().alias("far")))
+            moved = stored(moves.join(onward, "v", "left").select("u", F.coalesce("w", "v").alias("v"), F.col("w").isNotNull().alias("far")))
             moves = moved.select("u", "v")
             if moved.where("far").isEmpty():
                 break
-        labels = saved(labels.join(moves, labels["label"] == moves["u"], "left").select("class", F.coalesce("v", "label").alias("label")))
+        labels = stored(labels.join(moves, labels["label"] == moves["u"], "left").select("class", F.coalesce("v", "label").alias("label")))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -222,24 +239,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     text, are linked with nothing. Repeated rows belong to one class; rows
     without an id cannot name a component and link nothing.
     """
-    each = saved(first_shingles(docs, width, percent, frequent_shingles(docs, width)))
+    each = stored(first_shingles(docs, width, percent, frequent_shingles(docs, width)))
     full = each.where("n_shingles > 0")
-    classes = saved(full.groupBy("class").agg(F.min("doc_id").alias("smallest"), F.first("n_shingles").alias("n"), F.first("bits").alias("bits")))
+    classes = stored(full.groupBy("class").agg(F.min("doc_id").alias("smallest"), F.first("n_shingles").alias("n"), F.first("bits").alias("bits")))
     grams = full.select("class", F.explode("first").alias("gram")).repartition("gram")
-    shared = grams.groupBy("gram").agg(F.min("class").alias("hub"), F.max("class").alias("other")).where("hub <> other").select("gram", "hub")
-    met = saved(grams.join(shared, "gram").distinct())
-    votes = met.where("class <> hub").groupBy("class", "hub").count()
-    hubs = votes.groupBy("class").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub"))
-    hubs = possible(hubs.select(F.col("class").alias("a"), F.col("hub").alias("b")), classes, percent)
-    labels = saved(met.select("class").distinct().withColumn("label", F.col("class")))
-    labels = merged(labels, verified(hubs, classes, docs, width, percent))
+    shared = grams.groupBy("gram").agg(F.min("class").alias("one"), F.max("class").alias("other")).where("one <> other").select("gram")
+    met = stored(grams.join(shared, "gram").distinct())
+    labels = stored(met.select("class").distinct().withColumn("label", F.col("class")))
+    for turn in range(HUB_TURNS):
+        labels = merged(labels, verified(hub_pairs(met, labels, classes, percent, turn), classes, docs, width, percent))
 
     apart = met.select("gram", "class").join(labels, "class")
     # Copies share many n-grams; of those with the same classes, one is searched.
     members = (F.bit_xor(F.xxhash64("class")).alias("members"), F.count("*").alias("n_members"), F.min("class").alias("a"), F.max("class").alias("b"))
     mixed_grams = apart.groupBy("gram").agg(F.min("label").alias("l0"), F.max("label").alias("l1"), *members).where("l0 <> l1")
-    mixed_grams = saved(mixed_grams.groupBy("members", "n_members", "a", "b").agg(F.min("gram").alias("gram")))
-    twos = possible(mixed_grams.where("n_members = 2").select("a", "b").distinct(), classes, percent)
+    mixed_grams = stored(mixed_grams.groupBy("members", "n_members", "a", "b").agg(F.min("gram").alias("gram")))
+    twos = possible(mixed_grams.where("n_members = 2").select("a", "b").distinct(), classes, percent).select("a", "b")
     apart = apart.join(mixed_grams.where("n_members > 2").select("gram"), "gram").join(classes.select("class", "n", "bits"), "class")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

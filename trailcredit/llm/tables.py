@@ -3,10 +3,12 @@ and a global rank."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trailcredit.sources import ensure_checkpoint_dir, table_path
+from trailcredit.sources import ensure_checkpoint_dir, shared_dir, table_path
 
 SPACES = " \t\n\x0b\f\r"
 
@@ -22,6 +24,17 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` as a Parquet table in the shared folder, for loops over joins.
+
+    A checkpoint keeps the size estimates of the plan it came from, which
+    multiply with each join until planning stalls; a table has its real size.
+    """
+    path = f"{shared_dir(df.sparkSession)}/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def words(text: Column) -> Column:
     """Runs of characters other than ASCII white space; NULL text has none."""
     body = F.btrim(F.coalesce(text, F.lit("")), F.lit(SPACES))
