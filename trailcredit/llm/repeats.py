@@ -106,10 +106,10 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 
 def suffix_array(codes: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes in order of their first ``longest`` codes, and each one's common prefix with the one before."""
-    ranks, step = [np.unique(codes, return_inverse=True)[1].astype(np.int64)], 1
+    ranks, step = [np.unique(codes, return_inverse=True)[1].astype(np.int32)], 1
     while step < longest:
         after = np.append(ranks[-1][step:], np.full(min(step, len(codes)), -1)) + 1
-        ranks.append(np.unique(ranks[-1] * (len(codes) + 1) + after, return_inverse=True)[1])
+        ranks.append(np.unique(ranks[-1].astype(np.int64) * (len(codes) + 1) + after, return_inverse=True)[1].astype(np.int32))
         step *= 2
     order = np.argsort(ranks[-1], kind="stable")
     a, b, common = order[:-1].copy(), order[1:].copy(), np.zeros(len(codes), np.int64)
@@ -148,19 +148,24 @@ def maximal_repeats(codes: np.ndarray, order: np.ndarray, common: np.ndarray, le
 
 
 def repeats_in(doc: np.ndarray, start: np.ndarray, texts: list[bytes], least: int = LENGTH) -> tuple[np.ndarray, ...]:
-    """``doc, start, length`` of all occurrences but the earliest of every maximal repeat in ``texts``."""
+    """``doc, start, length`` of the maximal repeats in ``texts``, without each one's earliest occurrence.
+
+    Where several start at one place the longest stands for all, so the result
+    never has more rows than the texts have bytes.
+    """
     sizes = np.array([len(t) + 1 for t in texts])
     codes = np.frombuffer(b"\0".join([*texts, b""]), np.uint8).astype(np.int64)
     codes[np.cumsum(sizes) - 1] = 256 + np.arange(len(texts))
     owner = np.repeat(np.arange(len(texts)), sizes)
     place = start[owner] + np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    docs, starts, lengths = [], [], []
+    longest = np.zeros(len(codes), np.int64)
     for length, found in maximal_repeats(codes, *suffix_array(codes, int(sizes.max())), least):
-        d, s = doc[owner[found]], place[found]
-        first = np.lexsort((s, d))[0]
-        later = (d != d[first]) | (s != s[first])
-        docs.append(d[later]), starts.append(s[later]), lengths.append(np.full(later.sum(), length))
-    return tuple(np.concatenate(c) if c else np.zeros(0, np.int64) for c in (docs, starts, lengths))
+        d, p = doc[owner[found]], place[found]
+        first = np.lexsort((p, d))[0]
+        later = found[(d != d[first]) | (p != p[first])]
+        longest[later] = np.maximum(longest[later], length)
+    at = np.flatnonzero(longest)
+    return doc[owner[at]], place[at], longest[at]
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
