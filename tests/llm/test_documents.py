@@ -43,7 +43,7 @@ def test_packing_is_gapless_and_exact(docs):
     ids = {k: tokenizer.encode(t, add_special_tokens=False).ids + [1] for k, t in texts_of(docs).items()}
     for row in rows:
         part = ids[row["doc_id"]][row["start"] : row["start"] + row["length"]]
-        assert zlib.crc32(np.array(part, "<u4").tobytes()) == row["ids_crc32"]
+        assert row["ids"] == part and zlib.crc32(np.array(part, "<u4").tobytes()) == row["ids_crc32"]
     assert sum(r["length"] for r in rows) == sum(map(len, ids.values()))
     for a, b in zip(rows, rows[1:]):
         assert b["offset"] == (a["offset"] + a["length"] if a["sequence_id"] == b["sequence_id"] else 0)

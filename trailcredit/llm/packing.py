@@ -14,16 +14,16 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trailcredit.llm.tables import read, saved
+from trailcredit.llm.tables import read, saved, stored
 
 #: Hash groups per length, within which pieces are counted; their totals give ranks.
 GROUPS = 256
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-PLACED = PIECES + ", sequence_id long, offset long"
+PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
 
 
 class WordEncoder:
@@ -62,14 +62,18 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int) ->
         encoder = WordEncoder(tokenizer)
         for batch in batches:
             for at in range(0, len(batch), 500):
-                part, rows = batch.slice(at, 500), []
+                part, rows, cuts = batch.slice(at, 500), [], []
                 for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"].to_pylist())):
                     ids += end
                     for piece, start in enumerate(range(0, len(ids), 4 * size)):
                         cut_ids = ids[start : start + 4 * size]
                         rows.append((doc_id, piece, start // 4, len(cut_ids) // 4, zlib.crc32(cut_ids)))
+                        cuts.append(cut_ids)
                 kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-                yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                ends = np.cumsum([0, *(len(c) // 4 for c in cuts)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(cuts), "<i4"))
+                columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]
+                yield pa.record_batch([*columns, lists], names=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(cut, PIECES)
 
@@ -130,30 +134,30 @@ def place_pieces(pieces: DataFrame, size: int) -> DataFrame:
     plan = plan[np.lexsort((plan[:, 1], plan[:, 0]))]
     keys = plan[:, 0] * 2**48 + plan[:, 1]
 
-    def place_batch(batches):
-        for rows in batches:
-            length = rows["length"].to_numpy()
-            at = np.searchsorted(keys, length * 2**48 + rows["rank"].to_numpy(), "right") - 1
-            into = rows["rank"].to_numpy() - plan[at, 1]
-            rows["sequence_id"] = plan[at, 3] + into // plan[at, 2]
-            rows["offset"] = plan[at, 4] + into % plan[at, 2] * length
-            yield rows.drop(columns="rank")
+    @F.pandas_udf("sequence_id long, offset long")
+    def slot(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        length, rank = length.to_numpy(), rank.to_numpy()
+        at = np.searchsorted(keys, length * 2**48 + rank, "right") - 1
+        into = rank - plan[at, 1]
+        return pd.DataFrame({"sequence_id": plan[at, 3] + into // plan[at, 2], "offset": plan[at, 4] + into % plan[at, 2] * length})
 
-    columns = [c.split()[0] for c in PIECES.split(", ")]
-    return ranks.select(*columns, "rank").mapInPandas(place_batch, PLACED)
+    return ranks.select(*pieces.columns, slot("length", "rank").alias("slot")).select(*pieces.columns, "slot.*")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, size: int = 4096, end_id: int = 1) -> DataFrame:
     """Pack all documents into as few sequences of ``size`` tokens as best fit finds.
 
+    Each row is a piece of a document with its token ``ids`` and their place: a
+    sequence is the ``ids`` of its rows in the order of ``offset``.
     NULL text is an empty document, which still takes its end token. Repeated
     rows are packed each; only documents longer than ``size`` are cut. The
     tokenizer's file defaults to the word-level one in ``TOKENIZER_DIR``, which
     every Python process must be able to open.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return place_pieces(saved(tokenised_pieces(docs, tokenizer, size, end_id)), size)
+    return place_pieces(stored(tokenised_pieces(docs, tokenizer, size, end_id)), size)
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    return pack_documents(read(spark, root))
+    """Where every piece lies, with a checksum in place of its ids."""
+    return pack_documents(read(spark, root)).drop("ids")

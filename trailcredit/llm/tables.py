@@ -25,7 +25,8 @@ def saved(df: DataFrame) -> DataFrame:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """``df`` as a Parquet table in the shared folder, for loops over joins.
+    """``df`` as a Parquet table in the shared folder, for loops over joins and
+    for wide rows of which later steps may need few columns.
 
     A checkpoint keeps the size estimates of the plan it came from, which
     multiply with each join until planning stalls; a table has its real size.
