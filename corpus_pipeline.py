@@ -18,34 +18,51 @@ from trailcredit.llm.near_duplicates import near_duplicates
 from trailcredit.llm.packing import pack_documents
 from trailcredit.llm.quality import judge_documents
 from trailcredit.llm.repeats import without_repeats
-from trailcredit.llm.tables import read, words
+from trailcredit.llm.tables import read, stored, words
 from trailcredit.sources import shared_dir
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``_row`` number that tells all rows apart and rises with ``doc_id``.
+
+    Ids that tell them apart already are the numbers. Otherwise the rows are
+    sorted, those without an id last, and stored with their places.
+    """
+    ids = docs.groupBy("doc_id").count()
+    if ids.where("doc_id is null or count > 1").isEmpty():
+        return docs.withColumn("_row", F.col("doc_id"))
+    order = (F.col("doc_id").asc_nulls_last(), F.xxhash64("text"), F.col("_read"))
+    ranged = docs.withColumn("_read", F.monotonically_increasing_id()).repartitionByRange(*order).sortWithinPartitions(*order)
+    return stored(ranged.drop("_read").withColumn("_row", F.monotonically_increasing_id()))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return judge_documents(docs, read(spark, root, "labels")).where("kept").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id stays; documents alike in nothing stay too."""
-    gone = near_duplicates(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("gone"))
-    return docs.join(gone, F.col("doc_id") == F.col("gone"), "left_anti")
+    """One row with the smallest id stays; documents alike in nothing stay too."""
+    rows = numbered(docs)
+    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    gone = found.where("doc_id <> component_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(gone, "_row", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Texts lose repeated passages; a character cut in half goes with them."""
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    cut = without_repeats(docs).where("n_removed > 0").select(F.col("doc_id").alias("of"), text.alias("left_text"))
+    rows = numbered(docs)
+    left = without_repeats(rows.select(F.col("_row").alias("doc_id"), "text"))
+    cut = left.where("n_removed > 0").select(F.col("doc_id").alias("of"), text.alias("left_text"))
     new = F.when(F.col("of").isNotNull(), F.col("left_text")).otherwise(F.col("text"))
     changed = {"text": new, "n_chars": F.length(new).cast("long")}
-    return docs.join(cut, F.col("doc_id") == F.col("of"), "left").select(*[changed.get(c, F.col(c)).alias(c) for c in docs.columns])
+    return rows.join(cut, F.col("_row") == F.col("of"), "left").select(*[changed.get(c, F.col(c)).alias(c) for c in docs.columns])
 
 
 def repeat_towards_targets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Every document as many times as the mix takes it, which may be never."""
-    mix = mix_sources(docs, F.size(words(F.col("text")))).where("repeats > 0").select(F.col("doc_id").alias("of"), "repeats")
-    times = docs.join(mix, F.col("doc_id").eqNullSafe(F.col("of")))
-    return times.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("repeats")))).select(*docs.columns)
+    mix = mix_sources(docs, F.size(words(F.col("text")))).where("repeats > 0")
+    return mix.select("row", F.explode(F.sequence(F.lit(1), F.col("repeats")))).select("row.*")
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -155,3 +155,19 @@ def test_pipeline_stages_keep_columns(spark, sf001):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = tables.saved(stage(spark, docs, sf001))
         assert docs.columns == tables.read(spark, sf001).columns and docs.count(), name
+
+
+def test_pipeline_tells_rows_without_own_ids_apart(spark):
+    """Copies keep one row, and other rows with the same or no id are neither lost nor multiplied."""
+    copies = [(i, prose(1)) for i in (5, 5, 5, None, None)]
+    others = [(i, prose(10 + k)) for k, i in enumerate([5, 7, 7, None, None, None])]
+    passages = [(i, prose(20 + k) + " " + PASSAGE + " " + prose(30 + k)) for k, i in enumerate([9, 9, None])]
+    rows = [(i, t, "en", "s", "clash") for i, t in copies + others + passages]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    one = tables.saved(corpus_pipeline.keep_one_of_each_group(spark, docs, ""))
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in one.collect()) == sorted((i or 0, t) for i, t in [copies[0], *others, *passages])
+    cut = tables.saved(corpus_pipeline.cut_repeated_passages(spark, one, ""))
+    texts = [r["text"] for r in cut.collect()]
+    assert len(texts) == 10 and sum(PASSAGE in t for t in texts) == 1
+    mixed = corpus_pipeline.repeat_towards_targets(spark, cut, "")
+    assert mixed.columns == docs.columns and sorted(r["text"] for r in mixed.collect()) == sorted(texts)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trailcredit.llm.tables import ranked, read, saved, words
+from trailcredit.llm.tables import ranked, read, saved, stored, words
 
 BUCKET_BITS = 12
 
@@ -46,7 +46,8 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], max_epochs: int
 def mix_sources(
     docs: DataFrame, size: Column, weights: tuple[float, ...] = (1, 2, 3), max_epochs: int = 3, seed: int = 17
 ) -> DataFrame:
-    """``doc_id, size, source_size, target, repeats`` for every row of ``docs``.
+    """``row, doc_id, source, size, source_size, target, repeats`` for every row
+    of ``docs``, with the whole input row in ``row``.
 
     Which documents get the extra repetition follows a seeded order within the
     source: documents are taken until their sizes reach the fraction that is
@@ -54,11 +55,12 @@ def mix_sources(
     most of the rows is spread over thousands of groups. Reruns agree; repeated
     rows are documents of their own; NULL is a source like any other.
     """
-    sizes = saved(docs.select("doc_id", F.col("source").cast("string").alias("source"), size.cast("long").alias("size")))
-    draw = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("size"))
-    dealt = sizes.select(
-        "*", draw.alias("draw"), F.shiftrightunsigned(draw, 64 - BUCKET_BITS).cast("int").alias("bucket")
-    )
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    sizes = stored(docs.select(
+        row.alias("row"), "doc_id", F.col("source").cast("string").alias("source"), size.cast("long").alias("size"),
+        F.xxhash64(F.lit(seed), row).alias("draw"),
+    ))
+    dealt = sizes.withColumn("bucket", F.shiftrightunsigned("draw", 64 - BUCKET_BITS).cast("int"))
     targets = source_targets(sizes, weights, max_epochs)
     by_bucket = dealt.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size"))
     before = F.sum("bucket_size").over(Window.partitionBy("source").orderBy("bucket")) - F.col("bucket_size")
@@ -74,13 +76,14 @@ def mix_sources(
     joined = running.join(plan, F.expr("source <=> of_source and bucket = of_bucket"))
     middle = F.col("before") + F.col("running") - F.col("size") / 2
     return joined.select(
-        "doc_id", "source", "size", "source_size", "target",
+        "row", "doc_id", "source", "size", "source_size", "target",
         (F.col("whole") + F.when(middle < F.col("due"), 1).otherwise(0)).cast("long").alias("repeats"),
     )
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
-    mixed = mix_sources(read(spark, root), F.size(words(F.col("text"))))
+    sizes = read(spark, root).select("doc_id", "source", F.size(words(F.col("text"))).alias("size"))
+    mixed = mix_sources(sizes, F.col("size"))
     return mixed.select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"), "source", "repeats"
     )
