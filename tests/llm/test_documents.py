@@ -132,6 +132,16 @@ def test_licenses(spark):
     assert "cc-by-nc-4.0" in found[1]["labels"] and found[2]["labels"] == found[3]["labels"] == "" and found[3]["n_words"] == 0
 
 
+def test_license_variants_versions_and_bodies(spark):
+    gpl = "This work is licensed under the GNU General Public License, version "
+    texts = {label: text for label, _, text in licenses.known_templates()}
+    body = " ".join(texts["mit"].split()[20:])
+    rows = list(enumerate(["Licensed under the MIT License", gpl + "3", gpl + "2", body, texts["gpl-3.0"], texts["apache-2.0"][1500:]]))
+    found = {r["doc_id"]: set(r["labels"].split(",")) for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[0] == found[3] == {"mit"} and "apache-2.0" in found[5]
+    assert all("gpl-3.0" in found[k] and "gpl-2.0" not in found[k] for k in (1, 4)) and found[2] == {"gpl", "gpl-2.0"}
+
+
 def test_perplexity_counts_and_order(docs):
     rows = {r["doc_id"]: r for r in perplexity.score_documents(docs, tables.saved(perplexity.corpus_counts(docs))).collect()}
     assert rows[5]["n_tokens"] == 1 and rows[0]["n_tokens"] == 61 == rows[0]["n_known"]

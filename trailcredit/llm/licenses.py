@@ -5,11 +5,13 @@ license templates. A hit votes for its diagonal: the text position minus the
 template position. Hits of one notice share a diagonal, or lie on close ones
 where words were inserted or left out; such diagonals are merged, and a merged
 span counts when it covers enough of its template in little more than the
-template's length.
+template's length, and holds the words that tell the license and its version.
 """
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,19 +23,30 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases that count wherever their words stand consecutively, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Opening words of common license notices, with their labels.
-TEMPLATES = {
-    "apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0",
-    "cc-by-sa-4.0": "Licensed under CC BY-SA 4.0",
-    "gpl-2.0": "This work is licensed under the GNU General Public License, version 2",
-    "gpl-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "gpl-notice": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
-    "mit": "Released under the MIT License",
-    "mit-notice": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-    "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-}
+#: Common notices: label, up to three words in a row that a span must hold ("" for none), and text.
+NOTICES = [
+    ("apache-2.0", "version 2 0", "Licensed under the Apache License, Version 2.0"),
+    ("apache-2.0", "license 2 0", "under the Apache License 2.0"),
+    ("bsd", "", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("cc-by-nc-4.0", "nc 4 0", "under CC BY-NC 4.0"),
+    ("cc-by-nc-4.0", "noncommercial 4 0", "Creative Commons Attribution-NonCommercial 4.0"),
+    ("cc-by-sa-4.0", "sa 4 0", "under CC BY-SA 4.0"),
+    ("cc-by-sa-4.0", "sharealike 4 0", "Creative Commons Attribution-ShareAlike 4.0"),
+    ("gpl-2.0", "version 2", "under the GNU General Public License, version 2"),
+    ("gpl-2.0", "version 2", "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License"),
+    ("gpl-3.0", "version 3", "under the GNU General Public License, version 3"),
+    ("gpl-3.0", "version 3", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("gpl-notice", "", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
+    ("mit", "mit license", "under the MIT License"),
+    ("mit-notice", "", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    ("mpl-2.0", "v 2 0", "subject to the terms of the Mozilla Public License, v. 2.0"),
+]
+
+
+def known_templates() -> list[tuple[str, str, str]]:
+    """The notices, and the whole texts of ``license_texts``, which their wording tells apart."""
+    texts = sorted((f for f in files("trailcredit.llm").joinpath("license_texts").iterdir()), key=lambda f: f.name)
+    return NOTICES + [(f.name.removesuffix(".txt"), "", f.read_text("utf-8")) for f in texts]
 
 
 def plain_words(text: Column) -> Column:
@@ -49,12 +62,20 @@ def grams(rows: DataFrame, *keep: str) -> DataFrame:
     return zipped.select(*keep, "at", "gram.*")
 
 
-def template_grams(spark: SparkSession, templates: dict[str, str]) -> DataFrame:
-    """``label, n_grams, template_at, w1, w2, w3``: a few rows per template."""
-    listed = F.array(*[F.struct(F.lit(k).alias("label"), F.lit(v).alias("text")) for k, v in templates.items()])
+def template_grams(spark: SparkSession, templates: list[tuple[str, str, str]]) -> DataFrame:
+    """``template, label, n_grams, telling, template_at, w1, w2, w3``: the grams
+    that stand once in their template, so that a word of a text votes once."""
+    listed = F.array(*[
+        F.struct(F.lit(k).alias("template"), F.lit(label).alias("label"), F.lit(tell).alias("tell"), F.lit(text).alias("text"))
+        for k, (label, tell, text) in enumerate(templates)
+    ])
     rows = spark.range(1).select(F.inline(listed)).withColumn("words", plain_words(F.col("text")))
-    rows = rows.withColumn("n_grams", F.size("words") - GRAM + 1)
-    return grams(rows, "label", "n_grams").where("w3 is not null").withColumnRenamed("at", "template_at")
+    once = grams(rows, "template", "label", "tell").where("w3 is not null").groupBy("template", "label", "tell", "w1", "w2", "w3").agg(
+        F.min("at").alias("template_at"), F.count("*").alias("n")
+    ).where("n = 1")
+    telling = F.concat_ws(" ", F.lit(""), "w1", "w2", "w3", F.lit("")).contains(F.concat(F.lit(" "), "tell", F.lit(" "))) | (F.col("tell") == "")
+    n_grams = F.count("*").over(Window.partitionBy("template")).cast("int")
+    return once.select("template", "label", n_grams.alias("n_grams"), telling.alias("telling"), "template_at", "w1", "w2", "w3")
 
 
 def template_spans(hits: DataFrame, slack: int = 3, min_cover: float = 0.8) -> DataFrame:
@@ -63,21 +84,23 @@ def template_spans(hits: DataFrame, slack: int = 3, min_cover: float = 0.8) -> D
     Votes are counted per diagonal; diagonals at most ``slack`` words apart are
     merged when their hits also lie close together in the text.
     """
-    diagonals = hits.groupBy("key", "label", "n_grams", (F.col("at") - F.col("template_at")).alias("diagonal")).agg(
-        F.min("at").alias("first"), F.max("at").alias("last"), F.collect_set("template_at").alias("covered")
+    diagonals = hits.groupBy("key", "template", "label", "n_grams", (F.col("at") - F.col("template_at")).alias("diagonal")).agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.collect_set("template_at").alias("covered"),
+        F.max("telling").alias("telling"),
     )
-    order = Window.partitionBy("key", "label").orderBy("diagonal")
+    order = Window.partitionBy("key", "template").orderBy("diagonal")
     far = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > slack, F.lit(True))
-    merged = diagonals.withColumn("span", F.sum(far.cast("int")).over(order)).groupBy("key", "label", "n_grams", "span").agg(
+    merged = diagonals.withColumn("span", F.sum(far.cast("int")).over(order)).groupBy("key", "template", "label", "n_grams", "span").agg(
         F.min("first").alias("first"), F.max("last").alias("last"),
         F.size(F.array_distinct(F.flatten(F.collect_list("covered")))).alias("votes"),
+        F.max("telling").alias("telling"),
     )
     spans = merged.withColumn("cover", F.col("votes") / F.col("n_grams"))
-    return spans.where((F.col("cover") >= min_cover) & (F.col("last") - F.col("first") < F.col("n_grams") * (1 + slack)))
+    return spans.where(F.col("telling") & (F.col("cover") >= min_cover) & (F.col("last") - F.col("first") < F.col("n_grams") * (1 + slack)))
 
 
 def scan_licenses(
-    docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES
+    docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: list[tuple[str, str, str]] | None = None
 ) -> DataFrame:
     """Phrase places and license labels of every document.
 
@@ -94,9 +117,9 @@ def scan_licenses(
         for phrase, ws in split.items()
     }
     phrase_label = F.coalesce(*[F.when(stands[p], F.lit(label)) for p, label in phrases.items()])
-    by_template = F.broadcast(template_grams(docs.sparkSession, templates))
+    by_template = F.broadcast(template_grams(docs.sparkSession, templates or known_templates()))
     hits = placed.join(by_template, ["w1", "w2", "w3"], "left").select(
-        "key", "at", phrase_label.alias("phrase"), "label", "n_grams", "template_at"
+        "key", "at", phrase_label.alias("phrase"), "template", "label", "n_grams", "telling", "template_at"
     )
     hits = saved(hits.where("phrase is not null or label is not null"))
     found = template_spans(hits.where("label is not null")).select("key", F.lit(None).cast("int").alias("at"), "label", "cover")
