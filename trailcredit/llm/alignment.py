@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailcredit.llm.hashing import in_parts
+from trailcredit.llm.recent import Recent
 from trailcredit.llm.tables import read, stored
 
 #: Words with the white space before them; a new one starts only at a space that follows another character.
@@ -95,7 +96,7 @@ class Aligner:
             raise ValueError(f"{pieces} has pieces that run on into the next word")
         self.b_tokens = [bytes([int(e[3:5], 16)]) if self.b.is_byte(k) else e.replace("▁", " ").encode() for k, e in enumerate(entries)]
         self.a_coarse, self.b_coarse = [not _whole(t) for t in self.a_tokens], [self.b.is_byte(k) for k in range(len(entries))]
-        self.most_words, self.recent, self.older = most_words, {}, {}
+        self.words = Recent(most_words)
 
     def _align(self, words: list[str]) -> Iterator[Word | None]:
         # the piece model puts a space before every text, so it gets the words without theirs
@@ -114,14 +115,7 @@ class Aligner:
 
     def align(self, words: list[str]) -> list[Word | None]:
         """The alignment of each word; None where a tokenizer does not give back its bytes."""
-        found = {w: self.recent[w] if w in self.recent else self.older[w] for w in words if w in self.recent or w in self.older}
-        new = [w for w in words if w not in found]
-        for at in range(0, len(new), 20_000):
-            part = new[at : at + 20_000]
-            found.update(zip(part, self._align(part)))
-        self.recent |= found
-        if len(self.recent) > self.most_words:
-            self.older, self.recent = self.recent, {}
+        found = self.words.look_up(words, self._align)
         return [found[w] for w in words]
 
 

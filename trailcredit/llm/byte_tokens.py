@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailcredit.llm.hashing import in_parts
+from trailcredit.llm.recent import Recent
 from trailcredit.llm.tables import read
 
 #: How the vocabulary's texts are split before anything is joined.
@@ -85,7 +86,7 @@ class Codec:
 
     def __init__(self, path: str, pattern: str = PATTERN, most_pieces: int = 300_000):
         self.ranks, self.split = token_ranks(path), regex.compile(pattern).findall
-        self.most_pieces, self.recent, self.older = most_pieces, {}, {}
+        self.pieces = Recent(most_pieces)
         self.db = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         ranks = self.ranks
         pairs = [(ranks[t[:k]], ranks[t[k:]], r) for t, r in ranks.items() for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks]
@@ -103,7 +104,7 @@ class Codec:
 
     def contract(self, pieces: list[bytes]) -> dict[int, bytes]:
         """Token ids, as 32-bit integers, of every piece by its number."""
-        sizes = np.array([len(p) for p in pieces])
+        sizes = np.array([len(p) for p in pieces], np.int64)
         first = (np.repeat(np.arange(len(pieces)) << 32, sizes)) + np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         self._table("waiting", first=first, last=first + 1, id=self.single[np.frombuffer(b"".join(pieces), np.uint8)])
         found, left = {}, len(first)
@@ -119,26 +120,19 @@ class Codec:
             left = self.db.sql("select count(*) from waiting").fetchall()[0][0]
         return found
 
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        data = [p.encode() for p in pieces]
+        # a piece that is a token stays whole, whatever its pairs give
+        ids = [self.ranks[p].to_bytes(4, "little") if p in self.ranks else None for p in data]
+        split = [k for k, found in enumerate(ids) if found is None]
+        for k, found in self.contract([data[k] for k in split]).items():
+            ids[split[k]] = found
+        return ids
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of each text as 32-bit integers; None counts as empty."""
         split = [self.split(t or "") for t in texts]
-        ids, new = {}, []
-        for piece in set(chain.from_iterable(split)):
-            known = self.recent.get(piece) or self.older.get(piece)
-            if known is None:
-                data = piece.encode()
-                rank = self.ranks.get(data)  # a piece that is a token stays whole, whatever its pairs give
-                if rank is None:
-                    new.append((piece, data))
-                    continue
-                known = rank.to_bytes(4, "little")
-            ids[piece] = known
-        for at in range(0, len(new), 50_000):
-            part = new[at : at + 50_000]
-            ids |= {part[k][0]: found for k, found in self.contract([data for _, data in part]).items()}
-        self.recent |= ids
-        if len(self.recent) > self.most_pieces:
-            self.older, self.recent = self.recent, {}
+        ids = self.pieces.look_up(chain.from_iterable(split), self._encode_pieces)
         return [b"".join(map(ids.__getitem__, pieces)) for pieces in split]
 
     def decode(self, ids: pa.ListArray) -> list[bytes | None]:

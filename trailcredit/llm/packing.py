@@ -12,6 +12,8 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -19,10 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trailcredit.llm.recent import Recent
 from trailcredit.llm.tables import read, saved, stored
 
 #: Hash groups per length, within which pieces are counted; their totals give ranks.
 GROUPS = 256
+#: Marks that often end a word.
+MARKS = ".,;:!?"
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
 
 
@@ -30,28 +35,42 @@ class WordEncoder:
     """Token ids of texts, remembering the ids of words seen before.
 
     The tokenizer never joins characters across white space, so a text's ids are
-    those of its words in a row.
+    those of its words in a row. It lower-cases, and cuts between a letter or digit and
+    a punctuation mark, so words that differ only in this are encoded once.
     """
 
     def __init__(self, path: str, most_words: int = 300_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.ids, self.most_words = Tokenizer.from_file(path), {}, most_words
+        self.tokenizer, self.words, self.stems = Tokenizer.from_file(path), Recent(most_words), Recent(most_words)
+
+    def _encode_stems(self, stems: list[str]) -> Iterator[bytes]:
+        for found in self.tokenizer.encode_batch_fast(stems, add_special_tokens=False):
+            yield np.array(found.ids, "<u4").tobytes()
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        parts = []
+        for word in words:
+            stem = word.rstrip(MARKS)
+            if not (stem[-1:].isascii() and stem[-1:].isalnum()):
+                stem = word
+            parts.append((stem.lower() if stem.isascii() else stem, word[len(stem) :]))
+        ids = self.stems.look_up((x for part in parts for x in part if x), self._encode_stems)
+        return [ids[stem] + (ids[marks] if marks else b"") for stem, marks in parts]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text; None counts as empty."""
         # str.split() also splits at these four separators, which are no white space to the tokenizer
         split = [re.findall(r"(?:\S|[\x1c-\x1f])+", t) if re.search("[\x1c-\x1f]", t) else t.split() for t in (t or "" for t in texts)]
-        if len(self.ids) > self.most_words:
-            self.ids.clear()
-        ids = self.ids
-        new = list({w for ws in split for w in ws if w not in ids})
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                ids[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join([ids[w] for w in ws]) for ws in split]
+        ids = self.words.look_up(chain.from_iterable(split), self._encode_words)
+        return [b"".join(map(ids.__getitem__, words)) for words in split]
+
+
+@lru_cache(maxsize=2)
+def word_encoder(path: str) -> WordEncoder:
+    """One per Python worker, so what it remembers outlives a task."""
+    return WordEncoder(path)
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int) -> DataFrame:
@@ -59,7 +78,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int) ->
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part, rows, cuts = batch.slice(at, 500), [], []
