@@ -28,9 +28,10 @@ from trailcredit.llm.hashing import in_parts
 from trailcredit.llm.recent import Recent
 from trailcredit.llm.tables import read, stored
 
-#: Words with the white space before them; a new one starts only at a space that follows another character.
-WORDS = re.compile(r"(?:\s*\S+(?:[^\S ]\s*\S*)*|\s+)(?:\s+\Z)?")
-BLOCK_BYTES = 8_000_000
+#: Words with the white space before them, and marks after a letter. No token of either kind crosses these cuts.
+WORDS = re.compile(r"(?:\s*(?:[^\s.,;:!?]*[A-Za-z](?=[.,;:!?])|\S+(?:\r\s*\S*)*)|\s+)(?:\s+\Z)?")
+CROSSING = re.compile(r"[^\s▁](?:[^\S\r]|▁)|[A-Za-z][.,;:!?]")
+BLOCK_BYTES = 4_000_000
 ALIGNED = "doc_id long, groups string, n_a long, n_b long, n_groups long, n_links long"
 BLOCKS = """block long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, words array<int>,
     sizes array<int>, links array<int>, pairs array<long>, times array<long>"""
@@ -40,33 +41,48 @@ STRENGTHS = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_bes
 class Word(NamedTuple):
     """One aligned word. A link is the second token's id times 2**32 plus the first's."""
 
-    groups: str
+    groups: str  # each followed by ";"
     n_a: int
     n_b: int
     n_groups: int
-    links: tuple[int, ...]
-
-
-def join_spans(a: list[int], b: list[int], a_ends: list[int], b_ends: list[int]) -> Word:
-    """Align the tokens ``a`` and ``b`` that end at these bytes of one word."""
-    groups, links, i, j, from_a, from_b = [], [], 0, 0, 0, 0
-    while i < len(a):
-        links.append(b[j] << 32 | a[i])
-        end_a, end_b = a_ends[i], b_ends[j]
-        i, j = i + (end_a <= end_b), j + (end_b <= end_a)
-        if end_a == end_b:
-            groups.append(f"{','.join(map(str, a[from_a:i]))}|{','.join(map(str, b[from_b:j]))}")
-            from_a, from_b = i, j
-    return Word(";".join(groups), len(a), len(b), len(groups), tuple(links))
-
-
-def byte_ends(ids: list[int], ends: list[int], tokens: list[bytes], coarse: list[bool]) -> list[int]:
-    """Where each token ends: its span's end, or for ``coarse`` tokens as many bytes on as it has."""
-    out, last = [], 0
-    for token, end in zip(ids, ends):
-        last = last + len(tokens[token]) if coarse[token] else end
-        out.append(last)
-    return out
+    links: bytes  # 64-bit integers
+
+
+class Side(NamedTuple):
+    """One tokenizer's tokens of many words: how many each word has, their ids, and the byte where each ends."""
+
+    counts: np.ndarray
+    ids: np.ndarray
+    ends: np.ndarray
+
+
+def join_spans(a: Side, b: Side) -> Iterator[Word]:
+    """Align the tokens of words that stand one after another, where both sides end at each word's end."""
+    starts = np.concatenate([[0], a.ends[:-1]])
+    first, last = np.searchsorted(b.ends, starts, "right"), np.searchsorted(b.ends, a.ends)
+    reach = last - first + 1  # tokens of b that overlap each of a
+    link_ends = np.cumsum(reach)
+    links = b.ids[np.arange(link_ends[-1]) + np.repeat(first - link_ends + reach, reach)] << 32 | np.repeat(a.ids, reach)
+    cuts = np.intersect1d(a.ends, b.ends, assume_unique=True)
+    of_a, of_b = np.searchsorted(cuts, a.ends), np.searchsorted(cuts, b.ends)
+    # written in order of group, first the tokens of a; what follows an id depends on where its group's side ends
+    order = np.argsort(np.concatenate([2 * of_a, 2 * of_b + 1]), kind="stable")
+    ending = np.concatenate([np.append(np.diff(of_a) > 0, True) * 1, np.append(np.diff(of_b) > 0, True) * 2])
+    written = [f"{k}{',|;'[end]}" for k, end in zip(np.concatenate([a.ids, b.ids])[order].tolist(), ending[order].tolist())]
+    a_to, b_to = np.cumsum(a.counts), np.cumsum(b.counts)
+    groups_to, links_to, links = (of_a[a_to - 1] + 1).tolist(), (8 * link_ends[a_to - 1]).tolist(), links.tobytes()
+    at = group = link = 0
+    for n_a, n_b, to, next_group, next_link in zip(a.counts.tolist(), b.counts.tolist(), (a_to + b_to).tolist(), groups_to, links_to):
+        yield Word("".join(written[at:to]), n_a, n_b, next_group - group, links[link:next_link])
+        at, group, link = to, next_group, next_link
+
+
+def char_ends(word: str, data: bytes, offsets: list[tuple[int, int]]) -> list[int]:
+    """Where spans of characters end in the word's bytes."""
+    if len(data) == len(word):
+        return [end for _, end in offsets]
+    at = np.cumsum([0, *(len(c.encode()) for c in word)]).tolist()
+    return [at[end] for _, end in offsets]
 
 
 def _whole(token: bytes) -> bool:
@@ -92,26 +108,35 @@ class Aligner:
         assert set(chars) == set(pre_tokenizers.ByteLevel.alphabet())
         self.a_tokens = [bytes(chars[c] for c in entry) if chars.keys() >= set(entry) else entry.encode() for entry in map(self.a.id_to_token, range(self.a.get_vocab_size()))]
         entries = [self.b.id_to_piece(k) for k in range(self.b.get_piece_size())]
-        if any(re.search(r"[^\s▁][ ▁]", entry) for entry in entries):
+        if any(map(CROSSING.search, entries)):
             raise ValueError(f"{pieces} has pieces that run on into the next word")
         self.b_tokens = [bytes([int(e[3:5], 16)]) if self.b.is_byte(k) else e.replace("▁", " ").encode() for k, e in enumerate(entries)]
-        self.a_coarse, self.b_coarse = [not _whole(t) for t in self.a_tokens], [self.b.is_byte(k) for k in range(len(entries))]
+        self.a_sizes, self.b_sizes = (np.array([len(t) for t in tokens]) for tokens in (self.a_tokens, self.b_tokens))
+        self.a_coarse, self.b_coarse = np.array([not _whole(t) for t in self.a_tokens]), np.array([self.b.is_byte(k) for k in range(len(entries))])
         self.words = Recent(most_words)
 
-    def _align(self, words: list[str]) -> Iterator[Word | None]:
-        # the piece model puts a space before every text, so it gets the words without theirs
-        spans = self.b.encode([w[1:] for w in words], return_type="proto", num_threads=1)
-        for word, a, b in zip(words, self.a.encode_batch(words, add_special_tokens=False), spans):
-            data, a_ids, b_ids = word.encode(), a.ids, [p.id for p in b.pieces]
-            if b"".join([self.a_tokens[k] for k in a_ids]) != data or b"".join([self.b_tokens[k] for k in b_ids]) != data:
-                yield None
-                continue
-            ends = [last for _, last in a.offsets]
-            if len(data) > len(word):
-                at = np.cumsum([0, *(len(c.encode()) for c in word)]).tolist()
-                ends = [at[end] for end in ends]
-            a_ends = byte_ends(a_ids, ends, self.a_tokens, self.a_coarse)
-            yield join_spans(a_ids, b_ids, a_ends, byte_ends(b_ids, [p.end + 1 for p in b.pieces], self.b_tokens, self.b_coarse))
+    def _side(self, ids: list[list[int]], spans: Iterator[int], sizes: np.ndarray, coarse: np.ndarray, starts: np.ndarray) -> Side:
+        """Tokens end where their spans do, coarse ones as many bytes on as they have."""
+        counts = np.array([len(x) for x in ids])
+        flat = np.fromiter(chain.from_iterable(ids), np.int64, counts.sum())
+        return Side(counts, flat, np.where(coarse[flat], np.cumsum(sizes[flat]), np.fromiter(spans, np.int64, len(flat)) + np.repeat(starts, counts)))
+
+    def _align(self, words: list[str]) -> list[Word | None]:
+        # The piece model puts a space before every text. Words get it instead of their own; what
+        # follows a letter or mark gets a letter in front, whose token is then left out.
+        spans = self.b.encode([w[1:] if w[0] == " " else "a" + w for w in words], return_type="proto", num_threads=1)
+        pieces = [[(p.id, p.end) for p in s.pieces][w[0] != " " :] for w, s in zip(words, spans)]
+        rows = [(w, w.encode(), a.ids, a.offsets, [k for k, _ in b], b) for w, a, b in zip(words, self.a.encode_batch(words, add_special_tokens=False), pieces)]
+        same = [b"".join([self.a_tokens[k] for k in a]) == data == b"".join([self.b_tokens[k] for k in b]) for _, data, a, _, b, _ in rows]
+        rows = [row for row, kept in zip(rows, same) if kept]
+        if not rows:
+            return [None] * len(words)
+        lengths = np.array([len(row[1]) for row in rows])
+        starts = np.cumsum(lengths) - lengths
+        a = self._side([row[2] for row in rows], chain.from_iterable(char_ends(w, data, offsets) for w, data, _, offsets, _, _ in rows), self.a_sizes, self.a_coarse, starts)
+        b = self._side([row[4] for row in rows], (end + (1 if row[0][0] == " " else -1) for row in rows for _, end in row[5]), self.b_sizes, self.b_coarse, starts)
+        found = join_spans(a, b)
+        return [next(found) if kept else None for kept in same]
 
     def align(self, words: list[str]) -> list[Word | None]:
         """The alignment of each word; None where a tokenizer does not give back its bytes."""
@@ -162,8 +187,8 @@ def align_tokens(docs: DataFrame, byte_level: str | None = None, pieces: str | N
         for part, words, texts in aligned_parts(batches, files):
             found = [[words[k] for k in text] for text in texts]
             sums = [[sum(w[k] for w in ws) for ws in found] for k in (1, 2, 3)]
-            links = [sum(len(w.links) for w in ws) for ws in found]
-            yield pa.record_batch([part["doc_id"], pa.array([";".join(w.groups for w in ws) for ws in found], pa.string()), *map(pa.array, sums), pa.array(links, pa.int64())],
+            links = [sum(len(w.links) // 8 for w in ws) for ws in found]
+            yield pa.record_batch([part["doc_id"], pa.array(["".join(w.groups for w in ws)[:-1] for ws in found], pa.string()), *map(pa.array, sums), pa.array(links, pa.int64())],
                                   names=["doc_id", "groups", "n_a", "n_b", "n_groups", "n_links"])
 
     return _texts(docs).mapInArrow(run, ALIGNED)
@@ -176,11 +201,11 @@ def _blocks(docs: DataFrame, files: tuple[str, str]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_block = TaskContext.get().partitionId() << 32
         for block, (part, words, texts) in enumerate(aligned_parts(batches, files), first_block):
-            words = [w or Word("", 0, 0, 0, ()) for w in words]
+            words = [w or Word("", 0, 0, 0, b"") for w in words]
             ends = np.cumsum([0, *map(len, texts)])
             flat = np.fromiter(chain.from_iterable(texts), np.int32, ends[-1])
-            sizes = np.array([len(w.links) for w in words], np.int32)
-            pairs, links = np.unique(np.fromiter(chain.from_iterable(w.links for w in words), np.int64, sizes.sum()), return_inverse=True)
+            sizes = np.array([len(w.links) // 8 for w in words], np.int32)
+            pairs, links = np.unique(np.frombuffer(b"".join([w.links for w in words]), np.int64), return_inverse=True)
             times = np.bincount(links, np.repeat(np.bincount(flat, minlength=len(words)), sizes), len(pairs)).astype(np.int64)
 
             def total(of_words: list[int]) -> np.ndarray:
@@ -188,7 +213,7 @@ def _blocks(docs: DataFrame, files: tuple[str, str]) -> DataFrame:
                 return sums[ends[1:]] - sums[ends[:-1]]
 
             sums = [total([w[k] for w in words]) for k in (1, 2, 3)]
-            digests = [hashlib.sha256(";".join([words[k].groups for k in text]).encode()).hexdigest() if text else "" for text in texts]
+            digests = [hashlib.sha256("".join([words[k].groups for k in text])[:-1].encode()).hexdigest() if text else "" for text in texts]
             once = [[x] + [None] * (len(part) - 1) for x in (sizes, links.astype(np.int32), pairs, times)]
             kinds = (pa.int32(), pa.int32(), pa.int64(), pa.int64())
             yield pa.record_batch(

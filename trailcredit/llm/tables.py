@@ -4,6 +4,8 @@ and a global rank."""
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from trailcredit.sources import ensure_checkpoint_dir, shared_dir, table_path
 
 SPACES = " \t\n\x0b\f\r"
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read(spark: SparkSession, root: str, name: str = "documents") -> DataFrame:
@@ -32,10 +35,25 @@ def stored(df: DataFrame) -> DataFrame:
     multiply with each join until planning stalls; a table has its real size.
     """
     path = f"{shared_dir(df.sparkSession)}/steps/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    with shuffles_removed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Queries that end in this block leave no shuffle files behind; the caller's setting returns after it."""
+    before = spark.conf.get(REMOVE_SHUFFLES, None)
+    spark.conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(REMOVE_SHUFFLES)
+        else:
+            spark.conf.set(REMOVE_SHUFFLES, before)
+
+
 def words(text: Column) -> Column:
     """Runs of characters other than ASCII white space; NULL text has none."""
     body = F.btrim(F.coalesce(text, F.lit("")), F.lit(SPACES))
