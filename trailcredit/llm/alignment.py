@@ -13,9 +13,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -77,14 +77,6 @@ def join_spans(a: Side, b: Side) -> Iterator[Word]:
         at, group, link = to, next_group, next_link
 
 
-def char_ends(word: str, data: bytes, offsets: list[tuple[int, int]]) -> list[int]:
-    """Where spans of characters end in the word's bytes."""
-    if len(data) == len(word):
-        return [end for _, end in offsets]
-    at = np.cumsum([0, *(len(c.encode()) for c in word)]).tolist()
-    return [at[end] for _, end in offsets]
-
-
 def _whole(token: bytes) -> bool:
     try:
         return bool(token.decode().strip())  # spans leave out white space at the edges
@@ -115,28 +107,44 @@ class Aligner:
         self.a_coarse, self.b_coarse = np.array([not _whole(t) for t in self.a_tokens]), np.array([self.b.is_byte(k) for k in range(len(entries))])
         self.words = Recent(most_words)
 
-    def _side(self, ids: list[list[int]], spans: Iterator[int], sizes: np.ndarray, coarse: np.ndarray, starts: np.ndarray) -> Side:
+    def _side(self, ids: list[list[int]], spans: Iterable[int], sizes: np.ndarray, coarse: np.ndarray, word_ends: np.ndarray) -> Side:
         """Tokens end where their spans do, coarse ones as many bytes on as they have."""
-        counts = np.array([len(x) for x in ids])
-        flat = np.fromiter(chain.from_iterable(ids), np.int64, counts.sum())
-        return Side(counts, flat, np.where(coarse[flat], np.cumsum(sizes[flat]), np.fromiter(spans, np.int64, len(flat)) + np.repeat(starts, counts)))
+        flat = np.fromiter(chain.from_iterable(ids), np.int64, sum(map(len, ids)))
+        ends = np.where(coarse[flat], np.cumsum(sizes[flat]), np.fromiter(spans, np.int64, len(flat)))
+        return Side(np.diff(np.searchsorted(ends, word_ends, "right"), prepend=0), flat, ends)
+
+    def _align_runs(self, runs: list[list[str]]) -> Iterator[list[Word | None]]:
+        """The aligned words of each run; a run that does not come back byte for byte is tried word by word."""
+        texts = ["".join(run) for run in runs]
+        # The piece model puts a space before every text. Runs get it instead of their own; what
+        # follows a letter or mark gets a letter in front, whose token is then left out.
+        spans = self.b.encode([t[1:] if t[0] == " " else "a" + t for t in texts], return_type="proto", num_threads=1)
+        rows, same, start = [], [], 0
+        for text, a, b in zip(texts, self.a.encode_batch(texts, add_special_tokens=False), spans):
+            data, a_ids, pieces = text.encode(), a.ids, [(p.id, p.end) for p in b.pieces][text[0] != " " :]
+            b_ids, shift = [k for k, _ in pieces], start + (1 if text[0] == " " else -1)
+            same.append(b"".join([self.a_tokens[k] for k in a_ids]) == data == b"".join([self.b_tokens[k] for k in b_ids]))
+            if same[-1]:
+                ends = np.append(np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80), len(data)) + start  # of characters
+                rows.append((a_ids, ends[[last for _, last in a.offsets]], b_ids, [end + shift for _, end in pieces]))
+                start += len(data)
+        if rows:
+            ends = np.cumsum([len(w.encode()) for run, kept in zip(runs, same) if kept for w in run])
+            a_ids, a_spans, b_ids, b_spans = zip(*rows)
+            found = join_spans(self._side(a_ids, np.concatenate(a_spans), self.a_sizes, self.a_coarse, ends),
+                               self._side(b_ids, chain.from_iterable(b_spans), self.b_sizes, self.b_coarse, ends))
+        for run, kept in zip(runs, same):
+            if kept:
+                yield list(islice(found, len(run)))
+            else:
+                yield [None] if len(run) == 1 else list(chain.from_iterable(self._align_runs([[w] for w in run])))
 
     def _align(self, words: list[str]) -> list[Word | None]:
-        # The piece model puts a space before every text. Words get it instead of their own; what
-        # follows a letter or mark gets a letter in front, whose token is then left out.
-        spans = self.b.encode([w[1:] if w[0] == " " else "a" + w for w in words], return_type="proto", num_threads=1)
-        pieces = [[(p.id, p.end) for p in s.pieces][w[0] != " " :] for w, s in zip(words, spans)]
-        rows = [(w, w.encode(), a.ids, a.offsets, [k for k, _ in b], b) for w, a, b in zip(words, self.a.encode_batch(words, add_special_tokens=False), pieces)]
-        same = [b"".join([self.a_tokens[k] for k in a]) == data == b"".join([self.b_tokens[k] for k in b]) for _, data, a, _, b, _ in rows]
-        rows = [row for row, kept in zip(rows, same) if kept]
-        if not rows:
-            return [None] * len(words)
-        lengths = np.array([len(row[1]) for row in rows])
-        starts = np.cumsum(lengths) - lengths
-        a = self._side([row[2] for row in rows], chain.from_iterable(char_ends(w, data, offsets) for w, data, _, offsets, _, _ in rows), self.a_sizes, self.a_coarse, starts)
-        b = self._side([row[4] for row in rows], (end + (1 if row[0][0] == " " else -1) for row in rows for _, end in row[5]), self.b_sizes, self.b_coarse, starts)
-        found = join_spans(a, b)
-        return [next(found) if kept else None for kept in same]
+        # words with a space before and none behind stand in a row as they would in a text
+        rows = [w for w in words if w[0] == " " and not w[-1].isspace()]
+        runs = [rows[at : at + 500] for at in range(0, len(rows), 500)] + [[w] for w in words if w[0] != " " or w[-1].isspace()]
+        found = dict(zip(chain.from_iterable(runs), chain.from_iterable(self._align_runs(runs))))
+        return [found[w] for w in words]
 
     def align(self, words: list[str]) -> list[Word | None]:
         """The alignment of each word; None where a tokenizer does not give back its bytes."""

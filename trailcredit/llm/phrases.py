@@ -95,14 +95,15 @@ def _longer(index: pa.Table, known: pa.Table) -> pa.Table:
     return pa.table([pa.array(x, k) for x, k in zip((shard, *found), kinds)], names=["shard", "head", "tail", "start", "n"])
 
 
-def _frequent(places: DataFrame, least: int, *key: str) -> DataFrame:
-    """Phrases with at least ``least`` places in all shards together, each with an ``id``."""
-    counts = places.groupBy(*key).agg(F.sum("n").alias("f")).where(F.col("f") >= least)
-    return stored(counts.withColumn("id", F.monotonically_increasing_id()))
+def _frequent(places: DataFrame, least: int, *key: str) -> tuple[DataFrame, DataFrame]:
+    """Phrases with at least ``least`` places in all shards together, each with an ``id``, and their intervals.
 
-
-def _known(places: DataFrame, frequent: DataFrame, *key: str) -> DataFrame:
-    return places.join(frequent.select(*key, "id"), [*key]).select(F.col("shard").alias("of_shard"), "id", "start", "n")
+    A phrase has one row per shard, so no group is larger than the number of shards.
+    """
+    counts = F.sum("n").over(Window.partitionBy(*key))
+    kept = stored(places.withColumn("f", counts).where(F.col("f") >= least))
+    frequent = stored(kept.groupBy(*key).agg(F.max("f").alias("f")).withColumn("id", F.monotonically_increasing_id()))
+    return frequent, kept.join(frequent.drop("f"), [*key]).select(F.col("shard").alias("of_shard"), "id", "start", "n")
 
 
 def _whole(part: Column) -> Column:
@@ -121,15 +122,13 @@ def count_phrases(docs: DataFrame, longest: int = 4, least: int = 30) -> tuple[D
     indexes = stored(index_shards(docs, longest))
     places = indexes.select("shard", "lang", F.inline(F.arrays_zip(F.col("words").alias("word"), F.col("starts").alias("start"), F.col("counts").alias("n"))))
     sizes = places.groupBy("lang").agg(F.sum("n").alias("n"))
-    frequent, key = _frequent(places, least, "lang", "word"), ("lang", "word")
+    frequent, known = _frequent(places, least, "lang", "word")
     one = F.array("f")
     levels = [frequent.select("id", "lang", F.array("word").alias("words"), "f", one.alias("heads"), one.alias("tails"))]
     links = []
     for _ in range(longest - 1):
-        known = _known(places, frequent, *key)
-        places = stored(indexes.select("shard", "back").groupBy("shard").cogroup(known.groupBy("of_shard")).applyInArrow(_longer, LONGER))
-        key = ("head", "tail")
-        frequent = _frequent(places, least, *key)
+        places = indexes.select("shard", "back").groupBy("shard").cogroup(known.groupBy("of_shard")).applyInArrow(_longer, LONGER)
+        frequent, known = _frequent(places, least, "head", "tail")
         head = levels[-1].select(F.col("id").alias("head"), "lang", F.col("words").alias("first_words"), "heads")
         tail = levels[-1].select(F.col("id").alias("tail"), F.col("words").alias("last_words"), "tails")
         levels.append(stored(frequent.join(head, "head").join(tail, "tail").select(
