@@ -73,6 +73,28 @@ def credit_by_channel(attributed: DataFrame, keys: tuple[str, ...] = (), value_c
     return steps.groupBy(*keys, "channel").agg(*[F.sum(m).alias(m) for m in models])
 
 
+def credit_with_reach(journeys: DataFrame, effects: DataFrame) -> DataFrame:
+    """Per channel, the journeys of both kinds that contain it, its removal effect and
+    share, and the credit of converting journeys in proportion to ``effects``.
+
+    ``effects`` has a row per channel; ``journeys`` mark the converting ones in ``conversion``.
+    """
+    weights = W.proportional(F.col("path_channels"), M.score_map(effects, "channel", "removal_effect"))
+    zero = F.lit(0).cast("long")
+    reached = journeys.select(
+        F.explode(F.array_distinct("path_channels")).alias("channel"),
+        F.col("conversion").cast("long").alias("converting_journeys"),
+        (~F.col("conversion")).cast("long").alias("other_journeys"),
+        F.lit(0.0).alias("attr_markov"),
+    )
+    credited = journeys.where("conversion").select(F.inline(F.arrays_zip(F.col("path_channels").alias("channel"), weights.alias("attr_markov")))).select(
+        "channel", zero.alias("converting_journeys"), zero.alias("other_journeys"), "attr_markov"
+    )
+    sums = ("converting_journeys", "other_journeys", "attr_markov")
+    totals = reached.unionByName(credited).groupBy("channel").agg(*[F.sum(c).alias(c) for c in sums])
+    return totals.join(effects, "channel").select("channel", *sums[:2], "removal_effect", "share", "attr_markov")
+
+
 def model_comparison(by_channel: DataFrame, models: tuple[str, ...]) -> DataFrame:
     """Long table: credit, share of the model's total and difference from
     last click, per ``(model, channel)``.

@@ -135,6 +135,38 @@ def journey_step_pairs(channels: DataFrame, journey_rows: DataFrame, lookback: i
     ).withColumn("hours", whole_hours(F.col("j_start_us"), F.col("step_start_us")))
 
 
+def last_session_pairs(channels: DataFrame, lookback: int) -> DataFrame:
+    """The (journey, step) pairs of visitors who never converted.
+
+    Their journey is the last session, however old, with the sessions in the
+    lookback before it. One journey a visitor makes this a join on the visitor, without the days.
+    Events without a visitor id belong to nobody in particular and are left out.
+    """
+    last = F.max(F.struct("start_us", "session_id", "conversion_value"))
+    journey = (
+        channels.where(F.col("ga_client_id").isNotNull())
+        .groupBy("ga_client_id")
+        .agg(last.alias("last"), F.max("conversions").alias("conversions_in_session"))
+        .where("conversions_in_session = 0")
+        .select(
+            "ga_client_id",
+            F.col("last.session_id").alias("journey_id"),
+            F.col("last.start_us").alias("j_start_us"),
+            "conversions_in_session",
+            F.col("last.conversion_value").alias("conversion_value"),
+        )
+    )
+    steps = channels.select(
+        "ga_client_id", F.col("session_id").alias("step_session_id"), F.col("start_us").alias("step_start_us"), "channel"
+    )
+    return (
+        journey.join(steps, "ga_client_id")
+        .where(F.col("step_start_us") >= F.col("j_start_us") - F.lit(lookback * MICROS_PER_DAY))
+        .withColumn("is_journey", F.col("step_session_id").eqNullSafe(F.col("journey_id")))
+        .withColumn("hours", whole_hours(F.col("j_start_us"), F.col("step_start_us")))
+    )
+
+
 def _step_struct() -> Column:
     # Field order is the path order: start, then the journey last, then id.
     return F.struct(

@@ -7,6 +7,8 @@ table feeds both the chain and the weights, so the events are read once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from trailcredit.operators import paths as P
 from trailcredit.operators.reach import reach_effects
 from trailcredit.plans import web
 from trailcredit.plans.web import AS_OF, LOOKBACK, PERIOD
-from trailcredit.sources.sinks import ensure_checkpoint_dir, run_target, write_partitioned
+from trailcredit.sources.sinks import ensure_checkpoint_dir, run_target, stored_step, write_partitioned, write_table
 
 JOURNEY_COLS = (
     "ga_client_id",
@@ -112,6 +114,24 @@ def markov_removal_effects_events(spark: SparkSession, root: str, as_of=AS_OF, p
     return M.removal_effects(M.transitions(journeys, conversion_col=None))
 
 
+def attribution_with_nonbuyers(spark: SparkSession, root: str, as_of=AS_OF, period: int = PERIOD,
+                               lookback: int = LOOKBACK, target: str | None = None) -> DataFrame:
+    """Markov credit per channel from the journeys of buyers and of visitors who never bought.
+
+    With buyers alone every walk through the chain ends in a conversion, so an effect only shows how many
+    journeys a channel reaches. Here it also shows whether they convert. Both kinds of
+    journey are stored in one path table, the latter with ``conversion`` false.
+    """
+    channels = stored_step(web.session_channels(spark, root, as_of, period))
+    pairs = P.journey_step_pairs(channels, P.journeys(channels, as_of, period), lookback)
+    paths = P.ordered_paths(pairs.unionByName(P.last_session_pairs(channels, lookback)))
+    table = P.path_table(paths).withColumn("conversion", F.col("conversions_in_session") > 0)
+    target = target or f"{default_target(spark, 'paths_with_nonbuyers', root, as_of, period, lookback)}/{uuid.uuid4().hex}"
+    write_table(table, target)
+    journeys = P.split_paths(spark.read.schema(table.schema).parquet(target))
+    return A.credit_with_reach(journeys, stored_step(M.removal_effects(M.transitions(journeys))))
+
+
 def markov_removal_effects_source_medium(spark: SparkSession, root: str, as_of=AS_OF,
                                          period: int = PERIOD, lookback: int = LOOKBACK) -> DataFrame:
     """Removal effects of a chain whose states are ``source / medium``."""

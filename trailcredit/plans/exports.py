@@ -15,6 +15,7 @@ from trailcredit.operators import journeys as J
 from trailcredit.operators import markov as M
 from trailcredit.operators import path_reports as R
 from trailcredit.operators import shapley as SH
+from trailcredit.operators.conversion_model import channel_model
 from trailcredit.functions import weights as W
 from trailcredit.plans.attribution import produced
 from trailcredit.sources.sinks import ensure_checkpoint_dir, run_target, write_partitioned, write_table
@@ -111,6 +112,12 @@ def channel_conversion_probability(spark: SparkSession, root: str) -> DataFrame:
     return M.conversion_probabilities(markov_transitions(spark, root))
 
 
+def channel_conversion_model(spark: SparkSession, root: str, penalty: float = 0.001) -> DataFrame:
+    """How each channel changes the chance of conversion, learnt from all valid journeys,
+    and how many conversions would be lost without it."""
+    return channel_model(valid(spark, root, converting_only=False), penalty)
+
+
 def effect_map(spark: SparkSession, root: str, journeys: DataFrame | None = None):
     return M.score_map(markov_removal_effects(spark, root, journeys), "channel", "removal_effect")
 

@@ -10,6 +10,7 @@ from trailcredit.sources.tables import read_path_exports, read_channel_rules, ta
 from trailcredit.sources.sinks import (
     run_target,
     shared_dir,
+    stored_step,
     write_partitioned,
     write_table,
     ensure_checkpoint_dir,
@@ -25,6 +26,7 @@ __all__ = [
     "table_path",
     "run_target",
     "shared_dir",
+    "stored_step",
     "write_partitioned",
     "write_table",
     "ensure_checkpoint_dir",

@@ -103,3 +103,9 @@ def date_window(events: DataFrame, as_of, days: int) -> DataFrame:
         F.col("event_date").between(F.lit(lo_s), F.lit(hi_s))
         & shard_date_col().between(F.lit(lo), F.lit(hi))
     )
+
+
+def shards_before(events: DataFrame, as_of) -> DataFrame:
+    """Keep every shard of a day before ``as_of``."""
+    end = to_date(as_of)
+    return events.where((F.col("event_date") < F.lit(end.strftime("%Y%m%d"))) & (shard_date_col() < F.lit(end)))

@@ -9,6 +9,7 @@ leaves the same rows.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,3 +54,14 @@ def write_partitioned(df: DataFrame, path: str, *partition_cols: str) -> None:
 def write_table(df: DataFrame, path: str) -> None:
     """Replace a whole unpartitioned table."""
     df.write.mode("overwrite").parquet(path)
+
+
+def stored_step(df: DataFrame) -> DataFrame:
+    """``df`` written once to a new folder of the shared storage and read from there.
+
+    Later steps then neither repeat its work nor depend on one executor, and
+    plan with the table's real size, which matters in loops.
+    """
+    path = f"{shared_dir(df.sparkSession)}/trailcredit/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
