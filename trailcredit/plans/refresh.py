@@ -86,12 +86,13 @@ def daily_channel_report_refresh(
     """Channel report per anchor date from ``first`` to ``last``, stored as
     one partition per ``as_of``; returns the stored rows of the range.
 
-    A run that was interrupted goes on after its last anchor date; a finished
-    one starts anew, so late events and changed rules reach every report."""
+    A run over the same range that was interrupted goes on after its last anchor date;
+    a finished one, or one over another range, starts anew, so late events and changed
+    rules reach every report."""
     lo, hi = to_date(first), to_date(last)
     anchors = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
     target = target or _target(spark, "daily_channel_report", root, days, rule_set)
-    progress = f"{target}_progress"
+    progress = f"{target}_progress/{lo}_{hi}"
     noted = read_or_none(spark, progress)
     done = set() if noted is None else {r[0] for r in noted.collect()}
     if done >= set(anchors):
