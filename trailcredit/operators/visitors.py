@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailcredit.functions.timecols import MICROS_PER_DAY, utc_date
+from trailcredit.functions.timecols import MICROS_PER_DAY, utc_date, whole_hours
 
 
 def first_session(*ids: str) -> Column:
@@ -38,3 +38,41 @@ def value_by_cohort(sessions: DataFrame, as_of: dt.date, windows: tuple[int, ...
     complete = {name: F.date_add(F.add_months("cohort_month", 1), days) <= F.lit(as_of) for name, days in columns.items()}
     return counted.unionByName(spent).groupBy("cohort_month", "channel").agg(*[F.sum(c).alias(c) for c in ("persons", "buyers", *columns)]).withColumns(
         {name: F.when(over, F.col(name)) for name, over in complete.items()})
+
+
+def time_to_first_conversion(sessions: DataFrame, end_us: int) -> DataFrame:
+    """The share of each channel's visitors that converted within so many hours of their first session.
+
+    Visitors who have not converted by ``end_us`` may still do so: they count as at risk up to the
+    hours they were watched (Kaplan-Meier estimate). Needs ``ga_client_id, session_id, start_us, channel, conversions``.
+    """
+    visitors = sessions.groupBy("ga_client_id").agg(
+        first_session("session_id").alias("first"), F.min(F.when(F.col("conversions") > 0, F.col("start_us"))).alias("converted_us"))
+    stops = visitors.select(
+        F.col("first.channel").alias("channel"),
+        whole_hours(F.coalesce("converted_us", F.lit(end_us)), F.col("first.start_us")).alias("hours"),
+        F.col("converted_us").isNotNull().cast("long").alias("converted"),
+    ).groupBy("channel", "hours").agg(F.sum("converted").alias("converted"), F.count(F.lit(1)).alias("stopped"))
+    # from here on a row per channel and hour, whatever the number of visitors
+    up_to, from_here = Window.partitionBy("channel").orderBy("hours"), Window.partitionBy("channel").orderBy(F.desc("hours"))
+    at_risk = stops.withColumn("at_risk", F.sum("stopped").over(from_here)).where("converted > 0")
+    return at_risk.select("channel", "hours", "at_risk", "converted", (1 - F.product(1 - F.col("converted") / F.col("at_risk")).over(up_to)).alias("share_converted"))
+
+
+def weekly_returns(sessions: DataFrame, as_of: dt.date) -> DataFrame:
+    """How many visitors of each first week and channel came back in each later week that is over by ``as_of``.
+
+    Needs ``ga_client_id, session_id, start_us, channel``.
+    """
+    week = F.trunc(utc_date(F.col("start_us")), "week")
+    first = sessions.groupBy("ga_client_id").agg(first_session("session_id").alias("first")).select(
+        "ga_client_id", F.trunc(utc_date(F.col("first.start_us")), "week").alias("cohort_week"), F.col("first.channel").alias("channel"))
+    visits = sessions.select("ga_client_id", week.alias("week")).distinct().join(first, "ga_client_id")
+    later = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later")
+    returned = visits.groupBy("cohort_week", "channel", later).agg(F.count(F.lit(1)).alias("returned"))
+    cohorts = returned.where("weeks_later = 0").select("cohort_week", "channel", F.col("returned").alias("visitors"))
+    last = F.floor(F.datediff(F.lit(as_of), F.col("cohort_week")) / 7).cast("int") - 1
+    weeks = cohorts.where(last >= 0).select("*", F.explode(F.sequence(F.lit(0), last)).alias("weeks_later"))
+    back = F.coalesce("returned", F.lit(0).cast("long"))
+    return weeks.join(returned, ["cohort_week", "channel", "weeks_later"], "left").select(
+        "cohort_week", "channel", "weeks_later", "visitors", back.alias("returned"), (back / F.col("visitors")).alias("share"))

@@ -16,6 +16,7 @@ from trailcredit.operators import markov as M
 from trailcredit.operators import path_reports as R
 from trailcredit.operators import shapley as SH
 from trailcredit.operators.conversion_model import channel_model
+from trailcredit.operators.sequences import frequent_sequences
 from trailcredit.functions import weights as W
 from trailcredit.plans.attribution import produced
 from trailcredit.sources.sinks import ensure_checkpoint_dir, run_target, write_partitioned, write_table
@@ -118,6 +119,11 @@ def channel_conversion_model(spark: SparkSession, root: str, penalty: float = 0.
     return channel_model(valid(spark, root, converting_only=False), penalty)
 
 
+def frequent_step_sequences(spark: SparkSession, root: str, min_share: float = 0.01, min_journeys: int = 10) -> DataFrame:
+    """Channel sequences, with gaps, that many valid journeys contain, and whether such journeys convert more often."""
+    return frequent_sequences(valid(spark, root, converting_only=False), min_share, min_journeys)
+
+
 def effect_map(spark: SparkSession, root: str, journeys: DataFrame | None = None):
     return M.score_map(markov_removal_effects(spark, root, journeys), "channel", "removal_effect")
 

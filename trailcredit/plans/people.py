@@ -9,11 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailcredit.functions.rules import classifier
-from trailcredit.functions.timecols import MICROS_PER_DAY, utc_date
 from trailcredit.operators import acquisition as acq
 from trailcredit.operators import identities as I
 from trailcredit.operators import sessions as S
@@ -47,3 +46,20 @@ def customer_value_by_first_channel(spark: SparkSession, root: str, as_of=AS_OF)
     sessions = stored_step(sessions_before(spark, root, as_of, "default", True).join(people, "ga_client_id").select(
         "person_id", "start_us", "ga_client_id", "session_id", "channel", "conversions", F.coalesce("conversion_value", F.lit(0.0)).alias("value")))
     return V.value_by_cohort(sessions, to_date(as_of))
+
+
+def visitor_sessions(spark: SparkSession, root: str, as_of) -> tuple[DataFrame, int]:
+    """Sessions of known visitors that start before ``as_of``, 00:00 UTC, and that instant in microseconds."""
+    end = int(dt.datetime.combine(to_date(as_of), dt.time(), dt.timezone.utc).timestamp()) * 1_000_000
+    rows = sessions_before(spark, root, as_of, "with_direct", False).where(F.col("ga_client_id").isNotNull() & (F.col("start_us") < end))
+    return rows.select("ga_client_id", "session_id", "start_us", "channel", "conversions"), end
+
+
+def conversion_time_curve(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """What share of each channel's visitors has bought within so many hours of their first session."""
+    return V.time_to_first_conversion(*visitor_sessions(spark, root, as_of))
+
+
+def visitor_retention(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """How many visitors won by each channel in each week come back in the weeks after."""
+    return V.weekly_returns(stored_step(visitor_sessions(spark, root, as_of)[0]), to_date(as_of))
