@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailcredit.llm.hashing import encoded, in_parts, running, stretches
-from trailcredit.llm.tables import read, saved
+from trailcredit.llm.tables import read, stored
 
 LENGTH, ANCHOR = 100, 32
 #: Positions within a part; the other bits of a long hold the hash that is compared.
@@ -170,7 +170,7 @@ def repeats_in(doc: np.ndarray, start: np.ndarray, texts: list[bytes], least: in
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, start, length`` of byte stretches that also start earlier; they may overlap."""
-    found = saved(repeated_runs(docs))
+    found = stored(repeated_runs(docs))
     wanted = found.where("not settled").groupBy(F.col("doc_id").alias("of")).agg(F.collect_list(F.struct("start", "length", "anchor")).alias("runs"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,7 +214,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     are seen as one place and do not remove each other.
     """
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), F.col("text").cast("string").alias("text"))
-    spans = saved(repeated_spans(docs)).groupBy(F.col("doc_id").alias("of")).agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    spans = stored(repeated_spans(docs)).groupBy(F.col("doc_id").alias("of")).agg(F.collect_list(F.struct("start", "length")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_parts(batches):
