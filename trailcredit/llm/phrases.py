@@ -71,17 +71,21 @@ def extend_left(back: np.ndarray, phrases: np.ndarray, starts: np.ndarray, count
 
 
 def index_shards(docs: DataFrame, longest: int) -> DataFrame:
-    """One row per shard and language with its index and words."""
+    """One row per shard and language with its index and words.
+
+    Shards are numbered by the words before them in their partition, so a shard's
+    number plus a place in its index is found nowhere else.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = TaskContext.get().partitionId() << 32
+        shard = TaskContext.get().partitionId() << 40
         for part in in_parts(batches, SHARD_BYTES):
             langs, texts = part["lang"].to_pylist(), encoded(part["text"])
             for lang in dict.fromkeys(langs):
                 back, *words = index_words([t for t, of in zip(texts, langs) if of == lang], longest)
                 lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x if isinstance(x, pa.Array) else pa.array(x.astype(np.int32))) for x in (back, *words)]
                 yield pa.record_batch([pa.array([shard]), pa.array([lang]), *lists], names=["shard", "lang", "back", "words", "starts", "counts"])
-                shard += 1
+                shard += len(back)
 
     return docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text")).mapInArrow(run, INDEXES)
 
@@ -96,14 +100,14 @@ def _longer(index: pa.Table, known: pa.Table) -> pa.Table:
 
 
 def _frequent(places: DataFrame, least: int, *key: str) -> tuple[DataFrame, DataFrame]:
-    """Phrases with at least ``least`` places in all shards together, each with an ``id``, and their intervals.
+    """Phrases with at least ``least`` places in all shards together, and their intervals in each.
 
-    A phrase has one row per shard, so no group is larger than the number of shards.
+    A phrase is known by the number of its first interval. It has one row per shard, so no group is
+    larger than the number of shards.
     """
-    counts = F.sum("n").over(Window.partitionBy(*key))
-    kept = stored(places.withColumn("f", counts).where(F.col("f") >= least))
-    frequent = stored(kept.groupBy(*key).agg(F.max("f").alias("f")).withColumn("id", F.monotonically_increasing_id()))
-    return frequent, kept.join(frequent.drop("f"), [*key]).select(F.col("shard").alias("of_shard"), "id", "start", "n")
+    number, same = F.col("shard") + F.col("start"), Window.partitionBy(*key)
+    kept = stored(places.withColumns({"f": F.sum("n").over(same), "id": F.min(number).over(same)}).where(F.col("f") >= least))
+    return kept.where(number == F.col("id")).select("id", *key, "f"), kept.select(F.col("shard").alias("of_shard"), "id", "start", "n")
 
 
 def _whole(part: Column) -> Column:
