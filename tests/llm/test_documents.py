@@ -181,3 +181,24 @@ def test_pipeline_tells_rows_without_own_ids_apart(spark):
     assert len(texts) == 10 and sum(PASSAGE in t for t in texts) == 1
     mixed = corpus_pipeline.repeat_towards_targets(spark, cut, "")
     assert mixed.columns == docs.columns and sorted(r["text"] for r in mixed.collect()) == sorted(texts)
+
+
+def test_near_duplicates_match_brute_force(spark):
+    """Edited copies on both sides of the limit, some exactly on it."""
+    rng = np.random.default_rng(12)
+    texts = []
+    for group in range(12):
+        base = prose(500 + group, 44 + 10 * group).split()
+        for _ in range(6):
+            cut = int(rng.integers(0, len(base) // 4))
+            texts.append(" ".join(base[cut:] + prose(int(rng.integers(10_000)), int(rng.integers(0, 5))).split()))
+    sets = [{tuple(t.lower().split()[k : k + 5]) for k in range(len(t.split()) - 4)} for t in texts]
+    smallest = list(range(len(texts)))
+    for _ in texts:
+        for a, x in enumerate(sets):
+            for b, y in enumerate(sets[:a]):
+                if 100 * len(x & y) >= 80 * len(x | y):
+                    smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates.near_duplicates(docs).collect()}
+    assert found == {k: (len(s), top) for k, (s, top) in enumerate(zip(sets, smallest))} and 12 < len(set(smallest)) < 72

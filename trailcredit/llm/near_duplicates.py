@@ -107,13 +107,13 @@ def first_shingles(docs: DataFrame, width: int, percent: int, frequent: np.ndarr
     return _texts(docs).mapInArrow(order, "doc_id long, class long, n_shingles long, bits binary, first array<long>")
 
 
-def full_sets(docs: DataFrame, width: int) -> DataFrame:
-    """``class, grams``: the whole set, packed as bytes."""
+def full_sets(docs: DataFrame, width: int, kind: type) -> DataFrame:
+    """``class, grams``: the whole set, packed as integers of this ``kind``."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_parts(batches):
             sets = shingle_sets(encoded(part["text"]), width)
-            yield pa.record_batch([pa.array([_class_of(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], names=["class", "grams"])
+            yield pa.record_batch([pa.array([_class_of(s) for s in sets], pa.int64()), pa.array([s.astype(kind).tobytes() for s in sets], pa.binary())], names=["class", "grams"])
 
     return docs.select("doc_id", "text").mapInArrow(pack, "class long, grams binary")
 
@@ -148,28 +148,40 @@ def hub_pairs(met: DataFrame, labels: DataFrame, classes: DataFrame, percent: in
     return possible(pairs, classes, percent).groupBy("a").agg(F.max_by("b", F.struct("share", "b")).alias("b"))
 
 
-def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The ``a, b`` whose sets have an intersection of at least ``percent`` of their union.
+def compared(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int, kind: type) -> DataFrame:
+    """``a, b, linked, sure``: whether the sets have an intersection of at least ``percent`` of their union.
 
-    Only the texts of classes in ``pairs`` are cut into n-grams again.
+    N-grams are compared as integers of this ``kind``. Of 32 bits some are equal by chance, so
+    pairs near the limit are not ``sure``. Only the texts of classes in ``pairs`` are cut into n-grams again.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
+            linked, sure = [], []
             for x, y in zip(batch["x"], batch["y"]):
-                x, y = np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64)
+                x, y = np.frombuffer(x.as_buffer(), kind), np.frombuffer(y.as_buffer(), kind)
+                by_chance = 8 + 4 * len(x) * len(y) / 2**32 if kind is np.uint32 else 0
                 both = len(x) + len(y) - len(np.union1d(x, y))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                over = 100 * both - percent * (len(x) + len(y) - both)
+                linked.append(over >= 0)
+                sure.append(abs(over) >= (100 + percent) * by_chance)
+            yield pa.record_batch([batch["a"], batch["b"], pa.array(linked, pa.bool_()), pa.array(sure, pa.bool_())], names=["a", "b", "linked", "sure"])
 
-    pairs = stored(pairs)
     named = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes, "class").select(F.col("smallest").alias("of"))
     texts = _texts(docs).join(named.distinct(), F.col("doc_id") == F.col("of"))
-    sets = stored(full_sets(texts, width).dropDuplicates(["class"]))
+    sets = stored(full_sets(texts, width, kind).dropDuplicates(["class"]))
     x = sets.select(F.col("class").alias("a"), F.col("grams").alias("x"))
     y = sets.select(F.col("class").alias("b"), F.col("grams").alias("y"))
-    return stored(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
+    return stored(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long, linked boolean, sure boolean"))
+
+
+def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The linked ``a, b``. Half of each n-gram's hash settles most pairs; the rest are compared in full."""
+    first = compared(stored(pairs), classes, docs, width, percent, np.uint32)
+    links, open_ = first.where("sure and linked").select("a", "b"), first.where("not sure").select("a", "b")
+    if open_.isEmpty():
+        return links
+    return links.unionAll(compared(open_, classes, docs, width, percent, np.uint64).where("linked").select("a", "b"))
 
 
 def tree_pairs(sizes: np.ndarray, bits: np.ndarray, groups: np.ndarray, percent: int) -> np.ndarray:

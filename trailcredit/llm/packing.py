@@ -35,34 +35,48 @@ class WordEncoder:
     """Token ids of texts, remembering the ids of words seen before.
 
     The tokenizer never joins characters across white space, so a text's ids are
-    those of its words in a row. It lower-cases, and cuts between a letter or digit and
-    a punctuation mark, so words that differ only in this are encoded once.
+    those of its words in a row. It also cuts between letters and marks, and ends each part with a token
+    that ends a word, so the ids of many new words can be told apart after encoding them as one text.
     """
 
-    def __init__(self, path: str, most_words: int = 300_000):
+    def __init__(self, path: str, most_words: int = 600_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.words, self.stems = Tokenizer.from_file(path), Recent(most_words), Recent(most_words)
-
-    def _encode_stems(self, stems: list[str]) -> Iterator[bytes]:
-        for found in self.tokenizer.encode_batch_fast(stems, add_special_tokens=False):
-            yield np.array(found.ids, "<u4").tobytes()
+        self.tokenizer, self.words = Tokenizer.from_file(path), Recent(most_words)
+        self.ending = np.array([self.tokenizer.id_to_token(k).endswith("</w>") for k in range(self.tokenizer.get_vocab_size())])
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, "<u4") for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_run(self, run: list[str], ids: np.ndarray) -> Iterator[bytes]:
+        """Cut the ids of some words encoded together: letters are one part, marks behind them another."""
+        parts = np.cumsum([1 if word.isalpha() else 2 for word in run])
+        ends = np.flatnonzero(self.ending[ids]) + 1
+        if len(ends) != parts[-1]:  # lower case can turn a letter into several parts
+            yield from (found.tobytes() for found in self._ids(run))
+            return
+        data, at = ids.tobytes(), 0
+        for to in (4 * ends[parts - 1]).tolist():
+            yield data[at:to]
+            at = to
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        parts = []
+        plain, other = [], []
         for word in words:
             stem = word.rstrip(MARKS)
-            if not (stem[-1:].isascii() and stem[-1:].isalnum()):
-                stem = word
-            parts.append((stem.lower() if stem.isascii() else stem, word[len(stem) :]))
-        ids = self.stems.look_up((x for part in parts for x in part if x), self._encode_stems)
-        return [ids[stem] + (ids[marks] if marks else b"") for stem, marks in parts]
+            (plain if word.isalpha() or stem.isalpha() and stem[-1] < "\u0250" else other).append(word)
+        runs = [plain[at : at + 500] for at in range(0, len(plain), 500)]
+        found = dict(zip(other, (ids.tobytes() for ids in self._ids(other))))
+        for run, ids in zip(runs, self._ids([" ".join(run) for run in runs])):
+            found.update(zip(run, self._encode_run(run, ids)))
+        return [found[word] for word in words]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text; None counts as empty."""
         # str.split() also splits at these four separators, which are no white space to the tokenizer
-        split = [re.findall(r"(?:\S|[\x1c-\x1f])+", t) if re.search("[\x1c-\x1f]", t) else t.split() for t in (t or "" for t in texts)]
+        texts = [t.lower() if t.isascii() else t for t in (t or "" for t in texts)]  # as the tokenizer does
+        split = [re.findall(r"(?:\S|[\x1c-\x1f])+", t) if re.search("[\x1c-\x1f]", t) else t.split() for t in texts]
         ids = self.words.look_up(chain.from_iterable(split), self._encode_words)
         return [b"".join(map(ids.__getitem__, words)) for words in split]
 
