@@ -148,6 +148,12 @@ def hub_pairs(met: DataFrame, labels: DataFrame, classes: DataFrame, percent: in
     return possible(pairs, classes, percent).groupBy("a").agg(F.max_by("b", F.struct("share", "b")).alias("b"))
 
 
+def pair_texts(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """A document of each class in ``pairs``."""
+    named = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes, "class").select(F.col("smallest").alias("of"))
+    return _texts(docs).join(named.distinct(), F.col("doc_id") == F.col("of"))
+
+
 def compared(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int, kind: type) -> DataFrame:
     """``a, b, linked, sure``: whether the sets have an intersection of at least ``percent`` of their union.
 
@@ -167,9 +173,7 @@ def compared(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
                 sure.append(abs(over) >= (100 + percent) * by_chance)
             yield pa.record_batch([batch["a"], batch["b"], pa.array(linked, pa.bool_()), pa.array(sure, pa.bool_())], names=["a", "b", "linked", "sure"])
 
-    named = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(classes, "class").select(F.col("smallest").alias("of"))
-    texts = _texts(docs).join(named.distinct(), F.col("doc_id") == F.col("of"))
-    sets = stored(full_sets(texts, width, kind).dropDuplicates(["class"]))
+    sets = stored(full_sets(pair_texts(pairs, classes, docs), width, kind).dropDuplicates(["class"]))
     x = sets.select(F.col("class").alias("a"), F.col("grams").alias("x"))
     y = sets.select(F.col("class").alias("b"), F.col("grams").alias("y"))
     return stored(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long, linked boolean, sure boolean"))
@@ -184,6 +188,42 @@ def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
     return links.unionAll(compared(open_, classes, docs, width, percent, np.uint64).where("linked").select("a", "b"))
 
 
+def wide_bitmap(shingles: np.ndarray) -> bytes:
+    """One bit per n-gram among at least eight times as many, a power of two."""
+    bits = np.zeros(max(64, 1 << (8 * len(shingles)).bit_length()), bool)
+    bits[shingles & np.uint64(len(bits) - 1)] = True
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+def still_possible(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The ``a, b`` that bitmaps as wide as their sets allow.
+
+    A class of long documents can stand in many pairs, and its bitmap takes an eighth to a quarter of its set.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in in_parts(batches):
+            sets = shingle_sets(encoded(part["text"]), width)
+            columns = [pa.array([_class_of(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array([wide_bitmap(s) for s in sets], pa.binary())]
+            yield pa.record_batch(columns, names=["class", "n", "bits"])
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for n, m, x, y in zip(batch["n"].to_pylist(), batch["m"].to_pylist(), batch["x"], batch["y"]):
+                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+                size = min(len(x), len(y))  # the wider one is folded to the other's width
+                x, y = (np.bitwise_or.reduce(bits.reshape(-1, size)) for bits in (x, y))
+                overlap = min(n - int(np.bitwise_count(x & ~y).sum()), m - int(np.bitwise_count(y & ~x).sum()))
+                keep.append((100 + percent) * overlap >= percent * (n + m))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    wide = stored(pair_texts(pairs, classes, docs).select("doc_id", "text").mapInArrow(pack, "class long, n long, bits binary").dropDuplicates(["class"]))
+    x = wide.select(F.col("class").alias("a"), "n", F.col("bits").alias("x"))
+    y = wide.select(F.col("class").alias("b"), F.col("n").alias("m"), F.col("bits").alias("y"))
+    return stored(pairs.join(x, "a").join(y, "b").select("a", "b", "n", "m", "x", "y").mapInArrow(bound, "a long, b long"))
+
+
 def tree_pairs(sizes: np.ndarray, bits: np.ndarray, groups: np.ndarray, percent: int) -> np.ndarray:
     """Index pairs from different groups that may be similar, by dual traversal of a signature tree.
 
@@ -291,7 +331,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             yield found(held)
 
     together = apart.select("gram", "class", "label", "n", "bits").repartition("gram").sortWithinPartitions("gram")
-    left = together.mapInPandas(search, "a long, b long").unionAll(twos).distinct()
+    left = still_possible(stored(together.mapInPandas(search, "a long, b long").unionAll(twos).distinct()), classes, docs, width, percent)
     labels = merged(labels, verified(left, classes, docs, width, percent))
 
     grouped = classes.join(labels, "class").groupBy("label").agg(F.min("smallest").alias("component"))
