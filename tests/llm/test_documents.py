@@ -6,6 +6,7 @@ All texts here are made up for the tests.
 import hashlib
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -99,6 +100,29 @@ def test_marginals_match_enumeration():
     assert np.allclose(toxicity.marginals(scores, np.array([True, False, False]), jump), toxic / total)
 
 
+def test_pair_chances_match_enumeration():
+    scores, jump = np.array([0.5, -1.0, 2.0]), np.array([[0.3, -0.2], [0.1, 0.7]])
+    total, pairs = 0.0, np.zeros((2, 2, 2))
+    for tags in np.ndindex(2, 2, 2):
+        weight = np.exp(sum(s * t for s, t in zip(scores, tags)) + jump[tags[0], tags[1]] + jump[tags[1], tags[2]])
+        total += weight
+        pairs[0, tags[0], tags[1]] += weight
+        pairs[1, tags[1], tags[2]] += weight
+    assert np.allclose(toxicity.pair_chances(scores, np.array([True, False, False]), jump), pairs / total)
+
+
+def test_toxicity_learns_from_texts_of_nothing_else():
+    chain = toxicity.learn_chain(["grumblefoo grumblefoo"] * 40 + [""] * 40, [True] * 40 + [False] * 40)
+    assert np.isfinite(chain.bias) and chain.word_score("grumblefoo") > 0
+
+
+def test_large_ids_beside_missing_ones_stay_whole(spark):
+    rows = spark.createDataFrame([(2**60 + 1, "baba"), (None, "baba"), (5, None)], "doc_id long, text string").coalesce(1)
+    prototypes = {"x": languages.profiles(["abab baba abba"])[0]}
+    for found in (languages.identify_languages(rows, prototypes), toxicity.score_toxicity(rows, toxicity.Chain({}, -8.0, np.zeros((2, 2))))):
+        assert {r["doc_id"] for r in found.collect()} == {2**60 + 1, None, 5}
+
+
 def test_removal_of_repeats_matches_brute_force(docs):
     seen, expected = set(), {}
     for doc_id, text in sorted(texts_of(docs).items()):
@@ -148,6 +172,33 @@ def test_perplexity_counts_and_order(docs):
     assert rows[0]["score"] == rows[1]["score"] > rows[2]["score"]
 
 
+def test_perplexity_matches_a_plain_count(spark, docs):
+    """Every word looked up by the join, against the formula written out word by word; sending words along changes nothing."""
+    counts = tables.stored(perplexity.corpus_counts(docs.where("doc_id <> 4")))
+    found, sent = ({r["doc_id"]: r for r in perplexity.score_documents(docs, counts, frequent=k).collect()} for k in (1, 10**6))
+    corpus = perplexity.corpus_restaurant(counts.where(tables.F.col("kind") == perplexity.WORD))
+    words = {k: [w.lower() for w in t.split()] + [None] for k, t in texts_of(docs).items()}
+    training = [w for k, ws in words.items() if k != 4 for w in ws]
+    seen = Counter(training)
+    assert (corpus.n_words, corpus.vocabulary) == (len(training), len(seen))
+    for k, ws in words.items():
+        base = sum(np.log10((seen[w] + 1) / (len(training) + len(seen) + 1)) for w in ws)
+        assert np.isclose(found[k]["base_score"], base) and found[k]["n_known"] == sum(w in seen for w in ws)
+        assert np.isclose(found[k]["score"], sent[k]["score"]) and np.isclose(sent[k]["base_score"], base)
+
+
+def test_perplexity_prefers_its_own_kind_of_text(spark):
+    """Held-out texts that come back to their own words score above the add-one count, and above strings of unknown words."""
+    rng = np.random.default_rng(4)
+    vocabulary = [f"word{k}" for k in range(400)]
+    texts = [" ".join(rng.choice(rng.choice(vocabulary, 30), 80)) for _ in range(120)]
+    rows = spark.createDataFrame(list(enumerate([*texts, prose(5, 80)])), "doc_id long, text string")
+    scored = perplexity.score_documents(rows, tables.stored(perplexity.corpus_counts(rows.where("doc_id < 100")))).collect()
+    score = {r["doc_id"]: (r["score"], r["base_score"]) for r in scored}
+    assert sum(score[k][0] for k in range(100, 120)) > sum(score[k][1] for k in range(100, 120))
+    assert score[120][0] < min(score[k][0] for k in range(100, 120))
+
+
 def test_near_duplicates(docs):
     found = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(docs).collect()}
     assert found == {0: 0, 1: 0, 2: 0} | {i: i for i in range(3, 10)}
@@ -155,7 +206,9 @@ def test_near_duplicates(docs):
 
 def test_empty_table(spark, docs):
     none = docs.where("false")
-    for result in (near_duplicates.near_duplicates(none), repeats.without_repeats(none), packing.pack_documents(none),
+    chain = toxicity.learned_from(none, spark.createDataFrame([], "doc_id long, toxic int"))
+    for result in (toxicity.score_toxicity(none, chain), languages.identify_languages(none, languages.language_prototypes(none)),
+                   perplexity.score_documents(none, tables.stored(perplexity.corpus_counts(none))), near_duplicates.near_duplicates(none), repeats.without_repeats(none), packing.pack_documents(none),
                    fingerprints.fingerprint_documents(none), licenses.scan_licenses(none), mixing.mix_sources(none, tables.F.lit(1))):
         assert result.count() == 0
 
@@ -183,6 +236,18 @@ def test_pipeline_tells_rows_without_own_ids_apart(spark):
     assert mixed.columns == docs.columns and sorted(r["text"] for r in mixed.collect()) == sorted(texts)
 
 
+def test_pipeline_keeps_columns_of_any_name(spark):
+    """Extra columns named like those of the stages keep their values; only characters cut in half go."""
+    rows = [(1, prose(1) + PASSAGE, "a", "b", 7, 8), (2, "\ufffd\x01b x" + PASSAGE + "\ufffd", "c", "d", 9, 10), (2, "z", "e", "f", 11, 12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, of string, left_text string, _row long, number long")
+    one = tables.saved(corpus_pipeline.keep_one_of_each_group(spark, docs, ""))
+    cut = corpus_pipeline.cut_repeated_passages(spark, one, "")
+    assert cut.columns == docs.columns
+    found = {r["_row"]: tuple(r) for r in cut.collect()}
+    assert {k: r[2:] for k, r in found.items()} == {r[4]: r[2:] for r in rows}
+    assert found[9][1] == "\ufffd\x01b x\ufffd" and found[7][1] == rows[0][1]
+
+
 def test_near_duplicates_match_brute_force(spark):
     """Edited copies on both sides of the limit, some exactly on it."""
     rng = np.random.default_rng(12)
