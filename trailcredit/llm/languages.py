@@ -94,7 +94,8 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Da
     """``doc_id, lang_pred, score`` for every whole text.
 
     The score is the cosine, at least 0. Text that is NULL or has no letter, and
-    every text when there are no prototypes, gets ``und`` and 0.
+    every text when there are no prototypes, gets ``und`` and 0. Every row gets its
+    result, repeated rows and rows without an id too.
     """
     names = np.array([*prototypes, "und"], object)
     matrix = np.stack([*prototypes.values(), np.zeros(DIMENSIONS)]).astype(np.float32)
@@ -112,7 +113,9 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Da
                     "score": np.clip(cosines[np.arange(len(best)), best], 0, 1).astype(float),
                 })
 
-    return docs.select("doc_id", "text").mapInPandas(predict, "doc_id long, lang_pred string, score double")
+    # pandas would turn whole numbers beside a NULL into floats, so ids travel as text.
+    rows = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return rows.mapInPandas(predict, "doc_id string, lang_pred string, score double").withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -74,13 +74,8 @@ def _states(steps: np.ndarray, width: int = 256) -> np.ndarray:
     return out.transpose(1, 0, 2).reshape(-1, 2)[:n]
 
 
-def marginals(scores: np.ndarray, first: np.ndarray, transition: np.ndarray) -> np.ndarray:
-    """Probability of the toxic tag at each word of texts laid end to end.
-
-    ``first`` marks where texts begin; nothing passes from one text to the next.
-    """
-    if not len(scores):
-        return np.zeros(0)
+def _chances(scores: np.ndarray, first: np.ndarray, transition: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Forward and backward vectors at each word of texts laid end to end."""
     odds = np.exp(np.clip(scores, -30, 30))
     step = np.exp(transition)
     forward = step[None] * np.stack([np.ones_like(odds), odds], 1)[:, None, :]
@@ -88,10 +83,30 @@ def marginals(scores: np.ndarray, first: np.ndarray, transition: np.ndarray) ->
     after = np.append(odds[1:], 1.0)
     backward = np.stack([np.ones_like(after), after], 1)[:, :, None] * step.T[None]
     backward[np.append(first[1:], True)] = 1.0
-    v = _states(forward) * _states(backward[::-1])[::-1]
+    return _states(forward), _states(backward[::-1])[::-1]
+
+
+def marginals(scores: np.ndarray, first: np.ndarray, transition: np.ndarray) -> np.ndarray:
+    """Probability of the toxic tag at each word of texts laid end to end.
+
+    ``first`` marks where texts begin; nothing passes from one text to the next.
+    """
+    if not len(scores):
+        return np.zeros(0)
+    forward, backward = _chances(scores, first, transition)
+    v = forward * backward
     return v[:, 1] / v.sum(1)
 
 
+def pair_chances(scores: np.ndarray, first: np.ndarray, transition: np.ndarray) -> np.ndarray:
+    """Probability of each pair of tags at each word and the one before it in its text."""
+    forward, backward = _chances(scores, first, transition)
+    at, odds = np.flatnonzero(~first), np.exp(np.clip(scores, -30, 30))
+    here = np.stack([np.ones_like(odds), odds], 1)[at] * backward[at]
+    joint = forward[at - 1][:, :, None] * np.exp(transition)[None] * here[:, None, :]
+    return joint / joint.sum((1, 2), keepdims=True)
+
+
 def fit_chain(tagged: list[tuple[list[str], list[int]]], rounds: int = 60, rate: float = 0.3) -> Chain:
     """Maximum likelihood by gradient steps over windows of labelled words."""
     names: dict[str, int] = {}
@@ -113,10 +128,7 @@ def fit_chain(tagged: list[tuple[list[str], list[int]]], rounds: int = 60, rate:
         slope = np.bincount(features, miss[owner], len(names)) - 0.01 * w
         pairs = np.flatnonzero(~first)
         seen = np.array([[((tags[pairs - 1] == i) & (tags[pairs] == j)).sum() for j in (0, 1)] for i in (0, 1)])
-        q = np.stack([1 - p, p], 1)
-        joint = q[pairs - 1][:, :, None] * np.exp(jump)[None] * q[pairs][:, None, :]
-        joint /= joint.sum((1, 2), keepdims=True)
-        turn = (seen - joint.sum(0)) - 0.1 * jump
+        turn = (seen - pair_chances(scores, first, jump).sum(0)) - 0.1 * jump
         speed_w, speed_b, speed_j = speed_w + slope**2, speed_b + miss.sum() ** 2, speed_j + turn**2
         w += rate * slope / np.sqrt(speed_w + 1e-9)
         bias += rate * miss.sum() / np.sqrt(speed_b + 1e-9)
@@ -125,7 +137,9 @@ def fit_chain(tagged: list[tuple[list[str], list[int]]], rounds: int = 60, rate:
 
 
 def learn_chain(texts: list[str], toxic: list[bool], min_documents: int = 4, purity: float = 0.97) -> Chain:
-    """Label the words of whole training texts, then fit the chain on windows around them.
+    """Label the words of whole training texts, then fit the chain on windows.
+
+    The windows hold every toxic word, and one place of each clean text.
 
     Without toxic or without clean documents, every word stays clean.
     """
@@ -140,24 +154,26 @@ def learn_chain(texts: list[str], toxic: list[bool], min_documents: int = 4, pur
             in_toxic, in_clean = n / n_toxic, (seen[False][f] + 0.5) / n_clean
             if n >= min_documents and in_toxic / (in_toxic + in_clean) >= purity:
                 marks.add(f)
-    tagged, quiet, all_toxic = [], 0, 0
-    for words, label in zip(split, toxic):
+    tagged, all_toxic = [], 0
+    for number, (words, label) in enumerate(zip(split, toxic)):
         tags = [int(label and any(f in marks for f in word_features(w))) for w in words]
         all_toxic += sum(tags)
-        hits = [i for i, t in enumerate(tags) if t][:3]
-        if not hits and words and quiet < 4_000:
-            hits, quiet = [(quiet * 7919) % len(words)], quiet + 1
-            if label:
-                continue
+        hits = [i for i, t in enumerate(tags) if t]
+        if not label and words:
+            hits = [(number * 7919) % len(words)]
+        done = 0
         for at in hits:
-            low = max(0, at - WINDOW // 2)
-            tagged.append((words[low : low + WINDOW], tags[low : low + WINDOW]))
+            low = max(done, at - WINDOW // 2)
+            if at >= done:
+                done = low + WINDOW
+                tagged.append((words[low:done], tags[low:done]))
     if not marks:
         return Chain({}, -8.0, np.zeros((2, 2)))
     # The windows lie around toxic words; the bias must hold for words of whole texts.
-    chain, in_windows = fit_chain(tagged), np.concatenate([t for _, t in tagged]).mean()
-    rate = all_toxic / max(sum(map(len, split)), 1)
-    chain.bias += float(np.log(rate / (1 - rate)) - np.log(in_windows / max(1 - in_windows, 1e-9)))
+    chain, in_windows = fit_chain(tagged), np.concatenate([t for _, t in tagged])
+    rates = [(toxic_words + 0.5) / (n + 1) for toxic_words, n in ((all_toxic, sum(map(len, split))), (in_windows.sum(), len(in_windows)))]
+    odds = [rate / (1 - rate) for rate in rates]
+    chain.bias += float(np.log(odds[0]) - np.log(odds[1]))
     return chain
 
 
@@ -179,6 +195,7 @@ def score_toxicity(docs: DataFrame, chain: Chain, span_at: float = 0.5) -> DataF
     offsets ``first, last`` (exclusive). The score is the chance that at least
     one span is toxic, taking each at its strongest word; without spans it is
     the strongest word's marginal. Texts that are NULL or have no word score 0.
+    Every row gets its result, repeated rows and rows without an id too.
     """
 
     def score(batches):
@@ -213,7 +230,10 @@ def score_toxicity(docs: DataFrame, chain: Chain, span_at: float = 0.5) -> DataF
                     spans.append([{"first": places[r[0]][0], "last": places[r[-1]][1]} for r in runs if r[-1] < len(places)])
                 yield pd.DataFrame({"doc_id": rows["doc_id"].iloc[part], "score": np.clip(out, 0, 1), "spans": spans})
 
-    return docs.select("doc_id", "text").mapInPandas(score, "doc_id long, score double, spans array<struct<first: int, last: int>>")
+    # pandas would turn whole numbers beside a NULL into floats, so ids travel as text.
+    rows = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    scored = rows.mapInPandas(score, "doc_id string, score double, spans array<struct<first: int, last: int>>")
+    return scored.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
