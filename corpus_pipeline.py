@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailcredit.llm.mixing import mix_sources
@@ -23,17 +23,32 @@ from trailcredit.sources import shared_dir
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``_row`` number that tells all rows apart and rises with ``doc_id``.
+    """``number, row``: every row of ``docs`` with a number that tells them apart and rises with ``doc_id``.
 
     Ids that tell them apart already are the numbers. Otherwise the rows are
     sorted, those without an id last, and stored with their places.
     """
     ids = docs.groupBy("doc_id").count()
     if ids.where("doc_id is null or count > 1").isEmpty():
-        return docs.withColumn("_row", F.col("doc_id"))
-    order = (F.col("doc_id").asc_nulls_last(), F.xxhash64("text"), F.col("_read"))
-    ranged = docs.withColumn("_read", F.monotonically_increasing_id()).repartitionByRange(*order).sortWithinPartitions(*order)
-    return stored(ranged.drop("_read").withColumn("_row", F.monotonically_increasing_id()))
+        return docs.select(F.col("doc_id").alias("number"), F.struct("*").alias("row"))
+    order = (F.col("row.doc_id").asc_nulls_last(), F.xxhash64("row.text"), F.col("place"))
+    rows = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place"))
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return stored(ranged.select(F.monotonically_increasing_id().alias("number"), "row"))
+
+
+def whole_characters(kept: Column) -> Column:
+    """``kept`` bytes as text, without the characters that were cut in half.
+
+    Those become replacement characters; ones that stood in the text before are escaped meanwhile.
+    """
+    text = kept.cast("string")
+    for old, new in (("\x01", "\x01a"), ("\ufffd", "\x01b")):
+        text = F.replace(text, F.lit(old), F.lit(new))
+    text = F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit(""))
+    for old, new in (("\x01b", "\ufffd"), ("\x01a", "\x01")):
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -43,20 +58,20 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One row with the smallest id stays; documents alike in nothing stay too."""
     rows = numbered(docs)
-    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
-    gone = found.where("doc_id <> component_id").select(F.col("doc_id").alias("_row"))
-    return rows.join(gone, "_row", "left_anti").select(*docs.columns)
+    found = near_duplicates(rows.select(F.col("number").alias("doc_id"), "row.text"))
+    gone = found.where("doc_id <> component_id").select(F.col("doc_id").alias("number"))
+    return rows.join(gone, "number", "left_anti").select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Texts lose repeated passages; a character cut in half goes with them."""
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
     rows = numbered(docs)
-    left = without_repeats(rows.select(F.col("_row").alias("doc_id"), "text"))
-    cut = left.where("n_removed > 0").select(F.col("doc_id").alias("of"), text.alias("left_text"))
-    new = F.when(F.col("of").isNotNull(), F.col("left_text")).otherwise(F.col("text"))
+    left = without_repeats(rows.select(F.col("number").alias("doc_id"), "row.text"))
+    cut = left.where("n_removed > 0").select(F.col("doc_id").alias("of"), whole_characters(F.col("kept")).alias("left_text"))
+    new = F.when(F.col("of").isNotNull(), F.col("left_text")).otherwise(F.col("row.text"))
     changed = {"text": new, "n_chars": F.length(new).cast("long")}
-    return rows.join(cut, F.col("_row") == F.col("of"), "left").select(*[changed.get(c, F.col(c)).alias(c) for c in docs.columns])
+    row = [changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns]
+    return rows.join(cut, F.col("number") == F.col("of"), "left").select(*row)
 
 
 def repeat_towards_targets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
