@@ -76,3 +76,35 @@ def weekly_returns(sessions: DataFrame, as_of: dt.date) -> DataFrame:
     back = F.coalesce("returned", F.lit(0).cast("long"))
     return weeks.join(returned, ["cohort_week", "channel", "weeks_later"], "left").select(
         "cohort_week", "channel", "weeks_later", "visitors", back.alias("returned"), (back / F.col("visitors")).alias("share"))
+
+
+def steps_reached(events: DataFrame, steps: tuple[str, ...], lookback: int) -> DataFrame:
+    """``user_pseudo_id, reached``: how many of ``steps`` each visitor took in order within ``lookback`` days.
+
+    For every event the latest start of a run of steps that it can end is known from the events before
+    it, so one ordered pass finds the shortest run. Steps at the same instant count as in order.
+    ``steps`` are different event names; visitors who never took the first are left out.
+    """
+    step = F.array_position(F.lit(list(steps)), F.col("event_name")).cast("int")
+    taken = events.where(F.col("event_name").isin(*steps) & F.col("user_pseudo_id").isNotNull())
+    taken = taken.select("user_pseudo_id", F.col("event_timestamp").alias("at"), step.alias("step")).distinct()
+    so_far = Window.partitionBy("user_pseudo_id").orderBy("at", "step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    start = F.col("at")
+    for number in range(1, len(steps) + 1):
+        taken = taken.withColumn(f"start_{number}", F.max(F.when(F.col("step") == number, start)).over(so_far))
+        start = F.col(f"start_{number}")
+    own = F.array(*[F.col(f"start_{number}") for number in range(1, len(steps) + 1)])[F.col("step") - 1]
+    in_time = F.col("at") - own <= lookback * MICROS_PER_DAY
+    return taken.where(in_time).groupBy("user_pseudo_id").agg(F.max("step").alias("reached"))
+
+
+def funnel(reached: DataFrame, sessions: DataFrame, steps: tuple[str, ...]) -> DataFrame:
+    """Visitors at each step per channel of their first session, and their share of the step before."""
+    first = sessions.groupBy("ga_client_id").agg(first_session("session_id")["channel"].alias("channel"))
+    visitors = reached.join(first, reached["user_pseudo_id"] == first["ga_client_id"])
+    counts = visitors.groupBy("channel").agg(*[F.count_if(F.col("reached") >= k).alias(f"n{k}") for k in range(1, len(steps) + 1)])
+    rows = []
+    for k, name in enumerate(steps, 1):
+        share = F.lit(1.0) if k == 1 else F.try_divide(F.col(f"n{k}"), F.col(f"n{k - 1}"))
+        rows.append(F.struct(F.lit(k).alias("step"), F.lit(name).alias("event_name"), F.col(f"n{k}").alias("visitors"), share.alias("share_of_previous")))
+    return counts.select("channel", F.inline(F.array(*rows)))

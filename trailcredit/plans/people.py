@@ -63,3 +63,11 @@ def conversion_time_curve(spark: SparkSession, root: str, as_of=AS_OF) -> DataFr
 def visitor_retention(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """How many visitors won by each channel in each week come back in the weeks after."""
     return V.weekly_returns(stored_step(visitor_sessions(spark, root, as_of)[0]), to_date(as_of))
+
+
+def purchase_funnel(spark: SparkSession, root: str, steps: tuple[str, ...] = ("view_item", "add_to_cart", "begin_checkout", "purchase"), lookback: int = 30) -> DataFrame:
+    """How many visitors get from viewing an item to a purchase, and where each channel loses them."""
+    rows = events(spark, root)
+    summary = S.session_summary(S.event_fields(rows.where("user_pseudo_id is not null")))
+    sessions = acq.with_channel(summary, classifier(rules(spark, root), "with_direct"), False)
+    return V.funnel(V.steps_reached(rows, steps, lookback), sessions, steps)
