@@ -1,6 +1,7 @@
 """Phrase counts and collocations against brute force. All texts are made up for the tests."""
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -62,3 +63,24 @@ def test_scores_stay_exact_beyond_64_bits(spark, monkeypatch):
                                 "lang string, words array<string>, f long, heads array<long>, tails array<long>, longer long")
     monkeypatch.setattr(phrases, "count_phrases", lambda *_: (one, spark.createDataFrame([("en", 9)], "lang string, n long")))
     assert phrases.collocations(one).first()["score"] == 2_000_000 * (many + 1) // (2 * many + 5)
+
+
+def test_indexing_takes_little_memory_for_each_word():
+    many = 500_000
+    text = " ".join(map(str, np.random.default_rng(1).integers(0, 1000, many))).encode()
+    tracemalloc.start()
+    phrases.index_words([text], 4)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 35 * many
+
+
+def test_blocks_do_not_change_the_phrases_found(monkeypatch):
+    text = " ".join(map(str, np.random.default_rng(2).integers(0, 20, 5_000))).encode()
+    back, words, starts, counts = phrases.index_words([text], 4)
+    found = []
+    for block in (250_000, 1_000, 1):
+        monkeypatch.setattr(phrases, "BLOCK", block)
+        rows = phrases.extend_left(back, np.arange(len(words)), starts, counts)
+        found.append(sorted(row for columns in rows for row in zip(*(c.tolist() for c in columns))))
+    assert found[0] == found[1] == found[2] and len(found[0]) == 400

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,56 +23,75 @@ from trailcredit.llm.hashing import encoded, in_parts
 from trailcredit.llm.tables import read, stored
 
 SHARD_BYTES = 16_000_000
+BLOCK = 250_000  # places followed at once
 STOPS = b".,;:!?\n\x0b\x0c\r"  # where a piece ends
-INDEXES = "shard long, lang string, back array<int>, words array<string>, starts array<int>, counts array<int>"
+INDEXES = "shard long, lang string, back binary, words array<string>, starts array<int>, counts array<int>"
 LONGER = "shard long, head long, tail long, start int, n int"
 
 
+def coded_words(texts: list[bytes]) -> pa.DictionaryArray:
+    """All words of ``texts`` in order, with a stop for each end of a piece, coded by a dictionary.
+
+    Words stay in one byte array, which takes a fraction of the memory of an object for each.
+    """
+    stop = STOPS[:1]
+    flat = stop.join([*texts, b""]).lower().translate(bytes.maketrans(STOPS + b"\t", stop * len(STOPS) + b" ")).replace(stop, b" " + stop + b" ")
+    data = np.frombuffer(flat, np.uint8)
+    inside = data != ord(" ")
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    values, starts = data[inside], np.flatnonzero(first[inside]).astype(np.int32)
+    offsets = np.append(starts, np.int32(len(values)))
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(values)]).dictionary_encode()
+
+
 def index_words(texts: list[bytes], longest: int) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
     """The LF mapping of the words of ``texts``, and each word with its interval's start and size.
 
     Suffixes are sorted by their first ``longest`` words only, which is as far as phrases go.
     """
-    stop = STOPS[:1]
-    flat = stop.join([*texts, b""]).lower().translate(bytes.maketrans(STOPS, stop * len(STOPS))).replace(stop, b" " + stop + b" ").split()
-    coded = pa.array(flat, pa.binary()).dictionary_encode()
-    del flat
-    ids = np.concatenate([coded.indices.to_numpy(), np.zeros(longest, np.int32)]).astype(np.int64)
-    n, order = len(coded), np.arange(len(coded))
+    coded = coded_words(texts)
+    ids = np.concatenate([coded.indices.to_numpy(), np.zeros(longest, np.int32)])
+    n, order = len(coded), np.arange(len(coded), dtype=np.int32)
     for depth in reversed(range(0, longest, 2)):  # two words at once, the last ones first
-        pair = ids[depth : depth + n] << 32 | ids[depth + 1 : depth + 1 + n] * (depth + 1 < longest)
-        order = order[np.argsort(pair[order], kind="stable")]
+        pair = ids[order + depth].astype(np.int64) << 32
+        if depth + 1 < longest:
+            pair |= ids[order + (depth + 1)]
+        order = order[np.argsort(pair, kind="stable")]
+        del pair
     rank = np.empty(n, np.int32)
     rank[order] = np.arange(n, dtype=np.int32)
     counts = np.bincount(ids[:n], minlength=len(coded.dictionary))
-    words = np.flatnonzero([w != stop for w in coded.dictionary.to_pylist()])
+    words = np.flatnonzero(pc.not_equal(coded.dictionary, STOPS[:1]).to_numpy(zero_copy_only=False))
     starts = np.cumsum(counts) - counts
     return rank[order - 1], coded.dictionary.take(pa.array(words)).cast(pa.string()), starts[words], counts[words]
 
 
-def extend_left(back: np.ndarray, phrases: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+def extend_left(back: np.ndarray, phrases: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """All phrases that are one word longer and have both shorter parts among ``phrases``.
 
-    Intervals come sorted and don't overlap. Returns the shorter parts without the last and without
-    the first word, and the new intervals' starts and sizes.
+    Intervals come sorted and don't overlap. Yields the shorter parts without the last and without
+    the first word, and the new intervals' starts and sizes, for about ``BLOCK`` places at a time.
     """
-    ends = np.cumsum(counts)
-    of = np.repeat(np.arange(len(starts)), counts)
-    to = back[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + counts, counts)]
-    head = np.searchsorted(starts, to, "right") - 1
-    inside = (head >= 0) & (to < starts[head] + counts[head])
-    key, to = head[inside] * np.int64(len(starts)) + of[inside], to[inside]
-    order = np.argsort(key, kind="stable")
-    key, to = key[order], to[order]
-    first = np.flatnonzero(np.diff(key, prepend=-1))
-    sizes = np.diff(np.append(first, len(key)))
-    if not len(first):
-        return (np.zeros(0, np.int64),) * 4
-    return phrases[key[first] // len(starts)], phrases[key[first] % len(starts)], np.minimum.reduceat(to, first), sizes
+    ends = np.cumsum(counts, dtype=np.int64)
+    cuts = np.unique(np.searchsorted(ends, np.arange(0, ends[-1] if len(ends) else 0, BLOCK), "right"))
+    for low, high in zip(cuts, np.append(cuts[1:], len(starts))):
+        many = counts[low:high]
+        of = np.repeat(np.arange(low, high), many)
+        to = back[np.arange(len(of)) + np.repeat(starts[low:high] - (np.cumsum(many) - many), many)]
+        head = np.searchsorted(starts, to, "right") - 1
+        inside = (head >= 0) & (to < starts[head] + counts[head])
+        key, to = head[inside] * np.int64(len(starts)) + of[inside], to[inside]
+        order = np.argsort(key, kind="stable")
+        key, to = key[order], to[order]
+        first = np.flatnonzero(np.diff(key, prepend=-1))
+        if len(first):
+            sizes = np.diff(np.append(first, len(key)))
+            yield phrases[key[first] // len(starts)], phrases[key[first] % len(starts)], np.minimum.reduceat(to, first), sizes
 
 
 def index_shards(docs: DataFrame, longest: int) -> DataFrame:
-    """One row per shard and language with its index and words.
+    """One row per shard and language with its index, as 32-bit numbers end to end, and words.
 
     Shards are numbered by the words before them in their partition, so a shard's
     number plus a place in its index is found nowhere else.
@@ -83,20 +103,25 @@ def index_shards(docs: DataFrame, longest: int) -> DataFrame:
             langs, texts = part["lang"].to_pylist(), encoded(part["text"])
             for lang in dict.fromkeys(langs):
                 back, *words = index_words([t for t, of in zip(texts, langs) if of == lang], longest)
-                lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x if isinstance(x, pa.Array) else pa.array(x.astype(np.int32))) for x in (back, *words)]
-                yield pa.record_batch([pa.array([shard]), pa.array([lang]), *lists], names=["shard", "lang", "back", "words", "starts", "counts"])
+                lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x if isinstance(x, pa.Array) else pa.array(x.astype(np.int32))) for x in words]
+                yield pa.record_batch([pa.array([shard]), pa.array([lang]), pa.array([back.tobytes()]), *lists], names=["shard", "lang", "back", "words", "starts", "counts"])
                 shard += len(back)
+                del back, words, lists
+                pa.default_memory_pool().release_unused()
 
     return docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text")).mapInArrow(run, INDEXES)
 
 
 def _longer(index: pa.Table, known: pa.Table) -> pa.Table:
     known = known.sort_by("start")
-    back = index["back"].combine_chunks().flatten().to_numpy()
-    found = extend_left(back, *(known[name].to_numpy() for name in ("id", "start", "n")))
-    shard = np.full(len(found[0]), index["shard"][0].as_py() if len(index) else 0)
-    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32())
-    return pa.table([pa.array(x, k) for x, k in zip((shard, *found), kinds)], names=["shard", "head", "tail", "start", "n"])
+    back = np.frombuffer(index["back"][0].as_buffer(), np.int32)
+    schema = pa.schema([("shard", pa.int64()), ("head", pa.int64()), ("tail", pa.int64()), ("start", pa.int32()), ("n", pa.int32())])
+    found = []
+    for block in extend_left(back, *(known[name].to_numpy() for name in ("id", "start", "n"))):
+        shard = np.full(len(block[0]), index["shard"][0].as_py())
+        found.append(pa.record_batch([pa.array(x, f.type) for x, f in zip((shard, *block), schema)], schema=schema))
+    pa.default_memory_pool().release_unused()
+    return pa.Table.from_batches(found, schema)
 
 
 def _frequent(places: DataFrame, least: int, *key: str) -> tuple[DataFrame, DataFrame]:
