@@ -20,6 +20,7 @@ no double counting, even if the stop came in the middle of a write.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from trailcredit.operators import sessions as S
 from trailcredit.plans.web import DAYS, events, rules
 from trailcredit.schema import SESSIONS
 from trailcredit.sources.events import date_window, to_date
-from trailcredit.sources.sinks import ensure_checkpoint_dir, run_target, write_partitioned, write_table
+from trailcredit.sources.sinks import ensure_checkpoint_dir, run_target, shared_dir, write_partitioned, write_table
 from trailcredit.sources.upsert import read_or_none, upsert_partitions
 
 SESSION_COLS = ("ga_client_id", "session_id", "session_start", "touches", "conversions", "conversion_value")
@@ -145,6 +146,18 @@ def merge_sessions(spark: SparkSession, rows: DataFrame, version: str, target: s
     )
 
 
+def events_by_shard(spark: SparkSession, ev: DataFrame, shards: list[str]) -> DataFrame:
+    """What sessions need of the events of ``shards``, stored by ``place``, the shard's place in the list from 1.
+
+    A shard is then read alone, however many there are.
+    """
+    place = F.array_position(F.lit(shards), F.col("event_date")).alias("place")
+    rows = ev.select("user_pseudo_id", "event_timestamp", "event_name", "event_params", "ecommerce", place).where("place > 0")
+    folder = f"{shared_dir(spark)}/trailcredit/steps/{uuid.uuid4().hex}"
+    rows.hint("rebalance", "place").write.partitionBy("place").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def sessions_incremental_upsert(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Apply every shard in order to the stored session table; resumes
     after the last merged shard. Returns the stored sessions."""
@@ -154,10 +167,10 @@ def sessions_incremental_upsert(spark: SparkSession, root: str, target: str | No
     shards = sorted(r[0] for r in ev.select("event_date").distinct().collect() if r[0] is not None)
     done = read_or_none(spark, progress)
     last = done.first()[0] if done is not None else None
-    for shard in shards:
-        if last is not None and shard <= last:
-            continue
-        merge_sessions(spark, ev.where(F.col("event_date") == F.lit(shard)), shard, target)
+    todo = [shard for shard in shards if last is None or shard > last]
+    stored_events = events_by_shard(spark, ev, todo) if todo else None
+    for place, shard in enumerate(todo, 1):
+        merge_sessions(spark, stored_events.where(F.col("place") == place), shard, target)
         write_table(spark.createDataFrame([(shard,)], "last_shard string"), progress)
     stored = read_or_none(spark, target)
     if stored is None:
