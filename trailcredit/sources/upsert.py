@@ -2,9 +2,10 @@
 
 Plain Parquet has no MERGE, so an upsert rewrites whole partitions: the
 partitions that the new rows fall into are read, combined with the new rows
-by key, materialised (reliable checkpoint, since the same folders are about
-to be replaced) and written back with dynamic partition overwrite. Only the
-touched partitions are rewritten.
+by key and written back with dynamic partition overwrite. That replaces
+folders only after all new files are written, so the old rows can be read by
+the same job and nothing is stored in between. Only the touched partitions are
+rewritten.
 
 Every row carries the version (a zero-padded shard or batch number) that
 last rewrote its partition. New rows of version ``v`` are combined only into
@@ -47,35 +48,22 @@ def upsert_partitions(
     combine: list[Column],
     columns: list[str],
     part_col: str = "session_day",
-) -> tuple[DataFrame, DataFrame] | None:
-    """Merge ``new`` into ``target``; returns ``(old, merged)`` rows of the
-    rewritten partitions, or None when there was nothing to do."""
-    ensure_checkpoint_dir(spark)
+) -> None:
+    """Merge ``new`` into the partitions of ``target`` that have not seen ``version``."""
     parts = [r[0] for r in new.select(part_col).distinct().collect()]
     if not parts:
-        return None
-    stored = read_or_none(spark, target)
-    if stored is None:
-        old = spark.createDataFrame([], new.select(*keys, *columns, part_col).schema)
-        pending = parts
-    else:
+        return
+    stored, pending = read_or_none(spark, target), parts
+    rows = new.select(*keys, *columns, part_col)
+    if stored is not None:
         marks = stored.where(in_values(part_col, parts)).select(part_col, VERSION_COL).distinct().collect()
         seen = {r[0] for r in marks if r[1] >= version}
         pending = [p for p in parts if p not in seen]
         if not pending:
-            return None
-        old = stored.where(in_values(part_col, pending)).select(*keys, *columns, part_col)
-    old = old.checkpoint()
-    fresh = new.where(in_values(part_col, pending)).select(*keys, *columns, part_col)
-    merged = (
-        old.unionByName(fresh)
-        .groupBy(*keys, part_col)
-        .agg(*combine)
-        .withColumn(VERSION_COL, F.lit(version))
-        .checkpoint()
-    )
+            return
+        rows = stored.select(*rows.columns).unionByName(rows).where(in_values(part_col, pending))
+    merged = rows.groupBy(*keys, part_col).agg(*combine).withColumn(VERSION_COL, F.lit(version))
     write_partitioned(merged.select(*keys, *columns, VERSION_COL, part_col), target, part_col)
-    return old, merged
 
 
 def replace_rows(
@@ -101,5 +89,5 @@ def replace_rows(
         old = stored.where(in_values(part_col, parts)).select(*rows.columns)
         cond = [old[k].eqNullSafe(rows[k]) for k in keys]
         kept = old.join(rows.select(*keys), cond, "left_anti")
-        rows = kept.unionByName(rows).checkpoint()
+        rows = kept.unionByName(rows)
     write_partitioned(rows, target, part_col)
