@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from trailcredit.plans import refresh, web
+from trailcredit.sources.upsert import replace_rows
 
 
 def test_each_merge_reads_its_own_shard_only(spark, sf001, scratch_dir, monkeypatch):
@@ -26,3 +27,14 @@ def test_a_merge_stores_its_rows_once(spark, sf001, scratch_dir):
     for shard in sorted(r[0] for r in ev.select("event_date").distinct().collect())[:2]:
         refresh.merge_sessions(spark, ev.where(F.col("event_date") == shard), shard, target)
     assert files() == before and spark.read.parquet(target).count() > 0
+
+
+def test_replaced_rows_leave_the_others_of_their_partition(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "rows")
+    for rows in (
+        [("a", 1, 1), ("b", 1, 1), (None, 1, None), ("c", 1, 2)],
+        [("b", 2, 1), (None, 2, None), ("d", 2, 1)],
+    ):
+        replace_rows(spark, spark.createDataFrame(rows, "visitor string, value long, day long"), target, ["visitor"], "day")
+    stored = [tuple(r) for r in spark.read.parquet(target).collect()]
+    assert len(stored) == 5 and set(stored) == {("a", 1, 1), ("b", 2, 1), ("d", 2, 1), (None, 2, None), ("c", 1, 2)}
