@@ -199,6 +199,42 @@ def test_perplexity_prefers_its_own_kind_of_text(spark):
     assert score[120][0] < min(score[k][0] for k in range(100, 120))
 
 
+def test_perplexity_follows_the_word_before(spark):
+    """A held-out text of word pairs that the corpus has scores above one of the same words in another order."""
+    rng = np.random.default_rng(6)
+    follows = rng.permutation(200)
+
+    def walk(steps: int) -> list[int]:
+        at = [int(rng.integers(200))]
+        while len(at) < steps:
+            at.append(int(follows[at[-1]] if len(at) % 5 else rng.integers(200)))
+        return at
+
+    walks = [walk(60) for _ in range(220)]
+    texts = [*walks, *([*rng.permutation(w)] for w in walks[200:])]
+    rows = spark.createDataFrame([(k, " ".join(f"word{w}" for w in t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    scored = perplexity.score_documents(rows, tables.stored(perplexity.corpus_counts(rows.where("doc_id < 200")))).collect()
+    score = {r["doc_id"]: r["score"] for r in scored}
+    assert all(score[k] > score[k + 20] + 20 for k in range(200, 220))
+
+
+def test_perplexity_is_alike_in_one_group_and_in_many(spark, monkeypatch):
+    """Common contexts spread over the groups keep their totals; rows with equal id and text score alike."""
+    rng = np.random.default_rng(8)
+    texts = [" ".join(f"word{int(w)}" for w in rng.zipf(1.3, 100) % 5_000) for _ in range(200)]
+    rows = spark.createDataFrame([*enumerate(texts), (0, texts[0]), (0, texts[0])], "doc_id long, text string")
+    found, groups_of = [], perplexity.groups_of
+    for most in (2_000_000, 2_500):
+        monkeypatch.setattr(perplexity, "groups_of", lambda words, n, most=most: groups_of(words, n, most))
+        scored = perplexity.score_documents(rows, tables.stored(perplexity.corpus_counts(rows.where("doc_id < 150"))))
+        found.append(sorted(map(tuple, scored.collect())))
+    one, many = (np.array(f) for f in found)
+    assert len(one) == len(many) == 202 and (one[:, :4] == many[:, :4]).all() and np.allclose(one[:, 4], many[:, 4])
+    assert np.allclose(one[0], one[2])
+    unseen = one[:, 0] >= 150
+    assert np.allclose(one[unseen, 5], many[unseen, 5], rtol=0.01) and np.allclose(one[:, 5], many[:, 5], rtol=0.05)
+
+
 def test_near_duplicates(docs):
     found = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(docs).collect()}
     assert found == {0: 0, 1: 0, 2: 0} | {i: i for i in range(3, 10)}
