@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -50,6 +51,18 @@ def test_packing_is_gapless_and_exact(docs):
         assert b["offset"] == (a["offset"] + a["length"] if a["sequence_id"] == b["sequence_id"] else 0)
 
 
+def test_encoder_agrees_with_the_tokenizer_and_encodes_a_word_once():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, asked = packing.WordEncoder(path), []
+    encode_words = encoder._encode_words
+    encoder._encode_words = lambda words: asked.extend(words) or encode_words(words)
+    texts = ["zorblat, Zorblat! ZORBLAT zorblat's", "<|ENDOFTEXT|> a<|endoftext|>b", "İ.É. a\x1cb\x85c", None, ""]
+    ids, ends = encoder.encode(pa.array(texts))
+    for text, part in zip(texts, np.split(ids, ends[:-1])):
+        assert part.tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+    assert [word for word in asked if "zorblat" in word] == ["zorblat"]
+
+
 def test_plan_fills_sequences():
     plan = packing.plan_slots({7: 10, 3: 10, 2: 5}, 10)
     assert plan[:, 3].max() + 1 == 11

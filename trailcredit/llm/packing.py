@@ -13,21 +13,23 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trailcredit.llm.hashing import in_parts
 from trailcredit.llm.recent import Recent
 from trailcredit.llm.tables import read, saved, stored
 
 #: Hash groups per length, within which pieces are counted; their totals give ranks.
 GROUPS = 256
-#: Marks that often end a word.
-MARKS = ".,;:!?"
+#: A letter and a mark behind it, between which the tokenizer always cuts. Capital I with a dot turns into two
+#: characters, of which the second would go with the mark; a bar can belong to a special token.
+LETTER_AND_MARK = r"([a-zA-ZÀ-ÖØ-öø-įı-ɏ])([!-/:-@\[-`{}~])"
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
 
 
@@ -35,11 +37,11 @@ class WordEncoder:
     """Token ids of texts, remembering the ids of words seen before.
 
     The tokenizer never joins characters across white space, so a text's ids are
-    those of its words in a row. It also cuts between letters and marks, and ends each part with a token
-    that ends a word, so the ids of many new words can be told apart after encoding them as one text.
+    those of its words in a row. It ends each run of letters with a token that ends a
+    word, so the ids of many new words can be told apart after encoding them as one text.
     """
 
-    def __init__(self, path: str, most_words: int = 600_000):
+    def __init__(self, path: str, most_words: int = 200_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -50,35 +52,45 @@ class WordEncoder:
         return [np.array(found.ids, "<u4") for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _encode_run(self, run: list[str], ids: np.ndarray) -> Iterator[bytes]:
-        """Cut the ids of some words encoded together: letters are one part, marks behind them another."""
-        parts = np.cumsum([1 if word.isalpha() else 2 for word in run])
+        """Cut the ids of some words of letters that were encoded together."""
         ends = np.flatnonzero(self.ending[ids]) + 1
-        if len(ends) != parts[-1]:  # lower case can turn a letter into several parts
+        if len(ends) != len(run):  # lower case can turn a letter into several parts
             yield from (found.tobytes() for found in self._ids(run))
             return
         data, at = ids.tobytes(), 0
-        for to in (4 * ends[parts - 1]).tolist():
+        for to in (4 * ends).tolist():
             yield data[at:to]
             at = to
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         plain, other = [], []
         for word in words:
-            stem = word.rstrip(MARKS)
-            (plain if word.isalpha() or stem.isalpha() and stem[-1] < "\u0250" else other).append(word)
+            (plain if word.isalpha() else other).append(word)
         runs = [plain[at : at + 500] for at in range(0, len(plain), 500)]
         found = dict(zip(other, (ids.tobytes() for ids in self._ids(other))))
         for run, ids in zip(runs, self._ids([" ".join(run) for run in runs])):
             found.update(zip(run, self._encode_run(run, ids)))
         return [found[word] for word in words]
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text; None counts as empty."""
-        # str.split() also splits at these four separators, which are no white space to the tokenizer
-        texts = [t.lower() if t.isascii() else t for t in (t or "" for t in texts)]  # as the tokenizer does
-        split = [re.findall(r"(?:\S|[\x1c-\x1f])+", t) if re.search("[\x1c-\x1f]", t) else t.split() for t in texts]
-        ids = self.words.look_up(chain.from_iterable(split), self._encode_words)
-        return [b"".join(map(ids.__getitem__, words)) for words in split]
+    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Unsigned 32-bit ids of all texts, laid end to end, and where each text's ids end; NULL counts as empty."""
+        texts = pc.replace_substring_regex(texts.fill_null(""), LETTER_AND_MARK, r"\1 \2")
+        if pc.any(pc.match_substring_regex(texts, "[\x1c-\x1f]")).as_py():
+            # these four separators are white space to Arrow, but not to the tokenizer
+            split = pa.array([re.findall(r"(?:\S|[\x1c-\x1f])+", text) for text in texts.to_pylist()], pa.list_(pa.string()))
+        else:
+            split = pc.utf8_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        kinds = words.dictionary
+        # The tokenizer lower-cases too, but looks for its special tokens before that.
+        plain = pc.and_(pc.string_is_ascii(kinds), pc.invert(pc.match_substring(kinds, "<|")))
+        kinds = pc.if_else(plain, pc.ascii_lower(kinds), kinds).to_numpy(zero_copy_only=False).tolist()
+        known = self.words.look_up(kinds, self._encode_words)
+        ids = [known[word] for word in kinds]
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int64)
+        found = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends), pa.py_buffer(b"".join(ids))]).take(words.indices)
+        at = np.frombuffer(found.buffers()[1], np.int64, len(found) + 1) // 4
+        return np.frombuffer(found.buffers()[2], "<u4", at[-1]), at[np.cumsum(pc.list_value_length(split).to_numpy())]
 
 
 @lru_cache(maxsize=2)
@@ -89,24 +101,23 @@ def word_encoder(path: str) -> WordEncoder:
 
 def tokenised_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int) -> DataFrame:
     """Cut every document's ids, ended by ``end_id``, into pieces of at most ``size``."""
-    end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part, rows, cuts = batch.slice(at, 500), [], []
-                for doc_id, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"].to_pylist())):
-                    ids += end
-                    for piece, start in enumerate(range(0, len(ids), 4 * size)):
-                        cut_ids = ids[start : start + 4 * size]
-                        rows.append((doc_id, piece, start // 4, len(cut_ids) // 4, zlib.crc32(cut_ids)))
-                        cuts.append(cut_ids)
-                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-                ends = np.cumsum([0, *(len(c) // 4 for c in cuts)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(cuts), "<i4"))
-                columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]
-                yield pa.record_batch([*columns, lists], names=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
+        for part in in_parts(batches, 4_000_000):
+            ids, ends = encoder.encode(part["text"])
+            ids, ends = np.insert(ids, ends, end_id), ends + np.arange(1, len(ends) + 1)
+            sizes = np.diff(ends, prepend=0)
+            pieces = -(-sizes // size)
+            of = np.repeat(np.arange(len(part)), pieces)
+            piece = np.arange(len(of)) - (np.cumsum(pieces) - pieces)[of]
+            length = np.minimum(size, sizes[of] - piece * size)
+            cuts = np.concatenate([[0], np.cumsum(length)])
+            sums = [zlib.crc32(ids[a:b]) for a, b in zip(cuts, cuts[1:])]
+            columns = [part["doc_id"].take(pa.array(of)), piece.astype(np.int32), piece * size, length, pa.array(sums, pa.int64())]
+            lists = pa.ListArray.from_arrays(cuts.astype(np.int32), ids.view("<i4"))
+            rows = pa.record_batch([*columns, lists], names=["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
+            yield from (rows.slice(at, 500) for at in range(0, len(rows), 500))
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(cut, PIECES)
 
