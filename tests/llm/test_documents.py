@@ -5,6 +5,7 @@ All texts here are made up for the tests.
 
 import hashlib
 import os
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -13,7 +14,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from trailcredit.llm import fingerprints, languages, licenses, mixing, near_duplicates, packing, perplexity, quality, repeats, tables, toxicity
+from trailcredit.llm import fingerprints, hashing, languages, licenses, mixing, near_duplicates, packing, perplexity, quality, repeats, tables, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string"
 PASSAGE = " ".join(f"shared{i} passage{i}" for i in range(12))
@@ -63,6 +64,18 @@ def test_encoder_agrees_with_the_tokenizer_and_encodes_a_word_once():
     assert [word for word in asked if "zorblat" in word] == ["zorblat"]
 
 
+def test_words_are_hashed_in_bounded_memory():
+    texts = [f"word{i} and some more ".encode() * 500 for i in range(400)]
+    hashing.word_hashes(texts[:1])
+    tracemalloc.start()
+    hashes, _, counts = hashing.word_hashes(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 25 * sum(map(len, texts))
+    alone = [hashing.word_hashes([text])[0] for text in texts]
+    assert counts.tolist() == list(map(len, alone)) and (hashes == np.concatenate(alone)).all()
+
+
 def test_plan_fills_sequences():
     plan = packing.plan_slots({7: 10, 3: 10, 2: 5}, 10)
     assert plan[:, 3].max() + 1 == 11
