@@ -329,3 +329,24 @@ def test_near_duplicates_match_brute_force(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates.near_duplicates(docs).collect()}
     assert found == {k: (len(s), top) for k, (s, top) in enumerate(zip(sets, smallest))} and 12 < len(set(smallest)) < 72
+
+
+def test_edited_copies_of_one_text_leave_few_pairs(spark, monkeypatch):
+    """Made-up copies with up to three changed words: the pairs left to search do not grow with the square of their number."""
+    rng = np.random.default_rng(5)
+    base, texts = prose(900, 150).split(), []
+    for k in range(120):
+        words = list(base)
+        for at in rng.choice(150, k % 4, replace=False):
+            words[at] = f"edit{k}x{at}"
+        texts.append(" ".join(words))
+    searched, still_possible = [], near_duplicates.still_possible
+
+    def counted(pairs, *rest):
+        searched.append(pairs.count())
+        return still_possible(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "still_possible", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["component_id"] for r in near_duplicates.near_duplicates(docs).collect()} == {0}
+    assert searched[0] <= len(texts)

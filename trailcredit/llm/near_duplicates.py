@@ -26,8 +26,9 @@ from trailcredit.llm.tables import read, stored
 
 BITS = 2048
 FAN_OUT = 8
-#: How often classes are compared with hubs before all that is left is searched; changes the work, never the result.
-HUB_TURNS = 2
+#: Which class of an n-gram is its hub in each turn: the one with the most shared n-grams, then any other.
+#: The text that edited copies come from shares more n-grams than each of them. This changes the work, never the result.
+HUB_ORDERS = ("n_met", "xxhash64(class)")
 
 
 def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
@@ -134,15 +135,15 @@ def possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     return pairs.join(x, "a").join(y, "b").mapInPandas(bound, "a long, b long, share double")
 
 
-def hub_pairs(met: DataFrame, labels: DataFrame, classes: DataFrame, percent: int, turn: int) -> DataFrame:
+def hub_pairs(met: DataFrame, labels: DataFrame, classes: DataFrame, percent: int, order: str) -> DataFrame:
     """``a, b``: for each class at most one other, from another group, that it may be similar to.
 
-    One class of each n-gram is its hub, the same for all n-grams of a group of
-    copies and another in each ``turn``. A class takes the hub most like it, so
+    The class of each n-gram that is highest in this ``order`` is its hub, mostly the same
+    one for all n-grams of a group of copies. A class takes the hub most like it, so
     the pairs never outnumber the classes.
     """
     named = met.join(labels, "class")
-    hub = F.min_by(F.struct("class", "label"), F.xxhash64("class", F.lit(turn))).alias("hub")
+    hub = F.max_by(F.struct("class", "label"), F.struct(F.expr(order), F.xxhash64("class"))).alias("hub")
     hubs = named.groupBy("gram").agg(hub, F.min("label").alias("l0"), F.max("label").alias("l1")).where("l0 <> l1").select("gram", "hub")
     pairs = named.join(hubs, "gram").where("label <> hub.label").select(F.col("class").alias("a"), F.col("hub.class").alias("b")).distinct()
     return possible(pairs, classes, percent).groupBy("a").agg(F.max_by("b", F.struct("share", "b")).alias("b"))
@@ -261,7 +262,7 @@ def tree_pairs(sizes: np.ndarray, bits: np.ndarray, groups: np.ndarray, percent:
 
 
 def merged(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """``class, label`` after joining the labels of linked classes, each group under its smallest label.
+    """``labels`` (``class, label`` and any others) after joining the labels of linked classes, each group under its smallest label.
 
     Every label moves to its smallest linked label, chains are followed to
     their ends, and links are redrawn between the ends until none is left.
@@ -279,7 +280,7 @@ def merged(labels: DataFrame, links: DataFrame) -> DataFrame:
             moves = moved.select("u", "v")
             if moved.where("far").isEmpty():
                 break
-        labels = stored(labels.join(moves, labels["label"] == moves["u"], "left").select("class", F.coalesce("v", "label").alias("label")))
+        labels = stored(labels.join(moves, labels["label"] == moves["u"], "left").withColumn("label", F.coalesce("v", "label")).drop("u", "v"))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -297,9 +298,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     grams = full.select("class", F.explode("first").alias("gram")).repartition("gram")
     shared = grams.groupBy("gram").agg(F.min("class").alias("one"), F.max("class").alias("other")).where("one <> other").select("gram")
     met = stored(grams.join(shared, "gram").distinct())
-    labels = stored(met.select("class").distinct().withColumn("label", F.col("class")))
-    for turn in range(HUB_TURNS):
-        labels = merged(labels, verified(hub_pairs(met, labels, classes, percent, turn), classes, docs, width, percent))
+    labels = stored(met.groupBy("class").agg(F.count("*").alias("n_met")).withColumn("label", F.col("class")))
+    for order in HUB_ORDERS:
+        labels = merged(labels, verified(hub_pairs(met, labels, classes, percent, order), classes, docs, width, percent))
+    labels = labels.select("class", "label")
 
     apart = met.select("gram", "class").join(labels, "class")
     # Copies share many n-grams; of those with the same classes, one is searched.
