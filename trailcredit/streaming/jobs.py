@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailcredit.functions.rules import classifier
+from trailcredit.functions.timecols import MICROS_PER_DAY
 from trailcredit.operators import acquisition as acq
 from trailcredit.operators import attribution as A
 from trailcredit.operators import paths as P
@@ -179,21 +180,21 @@ def _update_paths(spark: SparkSession, changed: DataFrame, summary_target: str,
 
     A changed session can only alter journeys of its visitor that start at
     or after its (new, earliest) start, so those journeys are rebuilt from
-    the stored summary; anonymous journeys are their own single step.
+    the sessions since one ``lookback`` before it; anonymous journeys are their
+    own single step, so only changed ones are rebuilt. Older sessions are
+    skipped by the bounds that the stored files keep of their start.
     """
-    summary = _flat(spark.read.parquet(summary_target))
-    touched = (
-        changed.alias("c").join(summary.alias("s"), F.expr(" and ".join(f"c.{k} <=> s.{k}" for k in KEYS)))
-        .select("s.ga_client_id", "s.start_us")
-        .groupBy("ga_client_id")
-        .agg(F.min("start_us").alias("from_us"))
-    )
-    known = touched.where(F.col("ga_client_id").isNotNull())
-    mine = summary.join(known, "ga_client_id", "left_semi")
+    stored, window = spark.read.parquet(summary_target), lookback * MICROS_PER_DAY
+    days = [r[0] for r in changed.select("session_day").distinct().collect()]
+    same = F.expr(" and ".join(f"c.{k} <=> s.{k}" for k in KEYS))
+    now = _flat(stored.where(in_values("session_day", days))).alias("s").join(changed.alias("c"), same, "left_semi").checkpoint()
+    known = now.where(F.col("ga_client_id").isNotNull()).groupBy("ga_client_id").agg(F.min("start_us").alias("from_us"))
+    earliest = known.agg(F.min("from_us") - F.lit(window)).first()[0]
+    recent = _flat(stored.where(F.col("start_us") >= F.lit(earliest)))
+    mine = recent.join(known, "ga_client_id").where(F.col("start_us") >= F.col("from_us") - F.lit(window)).checkpoint()
     channels = P.session_channels(mine, classify)
-    cut = mine.join(known, "ga_client_id").where(F.col("start_us") >= F.col("from_us")).drop("from_us")
-    if changed.where(F.col("ga_client_id").isNull()).limit(1).count():
-        cut = cut.unionByName(summary.where(F.col("ga_client_id").isNull()))
+    cut = mine.where(F.col("start_us") >= F.col("from_us")).drop("from_us")
+    cut = cut.unionByName(now.where(F.col("ga_client_id").isNull()))
     journeys = P.session_channels(cut, classify).where(F.col("conversions") > 0)
     pairs = P.journey_step_pairs(channels, journeys, lookback)
     rebuilt = P.path_table(P.ordered_paths(pairs)).withColumn("session_day", session_day(F.col("journey_id")))
